@@ -35,6 +35,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, bool):
         return bool(v)
+    if hasattr(v, "shape") and getattr(v, "shape", ()) != ():
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, dict, tuple)):
         return _norm(v.item())
     if isinstance(v, dict):
@@ -60,10 +62,21 @@ def rows_of_spark(df) -> list[tuple]:
 def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, dict)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(_scalar_na(x)) for x in rec))
     return sorted(out, key=_key)
 
 
+def _scalar_na(x):
+    if isinstance(x, (list, tuple, dict)) or hasattr(x, "tolist") and not hasattr(x, "item"):
+        return x
+    if hasattr(x, "shape") and getattr(x, "shape", ()) != ():
+        return x
+    try:
+        return None if pd.isna(x) else x
+    except (TypeError, ValueError):
+        return x
+
+
 def assert_same(spark_df, root: str, sql: str) -> None:
     expected_pdf = duckdb_frame(root, sql)
     assert list(expected_pdf.columns) == spark_df.columns, (list(expected_pdf.columns), spark_df.columns)
