@@ -12,14 +12,16 @@ import pandas as pd
 TABLE_NAMES = ["run_specs", "param_files", "report_files", "order_events", "tracker_log", "opt_passes"]
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
 
 
 def _norm(v):
@@ -78,10 +80,10 @@ def _scalar_na(x):
 
 
 def assert_same(spark_df, root: str, sql: str) -> None:
-    expected_pdf = duckdb_frame(root, sql)
-    assert list(expected_pdf.columns) == spark_df.columns, (list(expected_pdf.columns), spark_df.columns)
+    columns, rows = duckdb_result(root, sql)
+    assert columns == spark_df.columns, (columns, spark_df.columns)
     got = rows_of_spark(spark_df)
-    want = rows_of_pandas(expected_pdf)
+    want = sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert _close(g, w), (g, w)
