@@ -10,7 +10,7 @@ from tradelens.operators import trades as trade_ops
 from tradelens.session import job_output
 from tradelens.sources import reports as src
 from tradelens.sources import tables
-from tradelens.sources.sinks import read_written, write_table
+from tradelens.sources.sinks import write_and_read, write_table
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -100,13 +100,13 @@ def backtest_report_job(spark: SparkSession, root: str, out: str | None = None)
     write_table(header, f"{out}/header", partition_by=["run_id"], sort_by=["position"])
     events = ops.report_order_events(usable)
     trades = trade_ops.full_trades(events)
-    write_table(trades, f"{out}/trades", partition_by=["run_id"], sort_by=["order_no"])
     runs = kept.select(F.col("path").alias("run_id"))
-    written = read_written(spark, f"{out}/trades", trade_ops.FULL_TRADE_COLUMNS).join(runs, "run_id", "left_semi")
-    for bucket in ("year", "month"):
-        write_table(trade_ops.summarise(written, bucket), f"{out}/summary_{bucket}", partition_by=["run_id"])
-    month_cols = ["run_id", "close_month", *trade_ops.MEASURE_COLUMNS]
-    return read_written(spark, f"{out}/summary_month", month_cols).join(runs, "run_id", "left_semi")
+    written = write_and_read(trades, f"{out}/trades", partition_by=["run_id"], sort_by=["order_no"]).join(
+        runs, "run_id", "left_semi"
+    )
+    write_table(trade_ops.summarise(written, "year"), f"{out}/summary_year", partition_by=["run_id"])
+    monthly = write_and_read(trade_ops.summarise(written, "month"), f"{out}/summary_month", partition_by=["run_id"])
+    return monthly.join(runs, "run_id", "left_semi")
 
 
 def tables_schema_passes() -> str:

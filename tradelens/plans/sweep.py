@@ -16,7 +16,7 @@ from tradelens.operators import sweep as ops
 from tradelens.session import job_output
 from tradelens.sources import reports as report_src
 from tradelens.sources import tables
-from tradelens.sources.sinks import read_written, write_table
+from tradelens.sources.sinks import write_and_read, write_table
 
 
 def _parsed_passes(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +125,6 @@ def param_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return ops.param_sensitivity(_sweep(spark, root))
 
 
-SUMMARY_COLUMNS = ["ea", "symbol", "timeframe", "idx", "params", *ops.STABILITY_COLUMNS, *ops.RANGE_COLUMNS]
 
 
 def _sweep_job(spark: SparkSession, root: str, passes: DataFrame, verdicts: DataFrame, out: str,
@@ -138,10 +137,11 @@ def _sweep_job(spark: SparkSession, root: str, passes: DataFrame, verdicts: Data
     sweep = ops.sweep_passes(usable, _swept(spark, root))
     detail = ops.pass_detail(usable, _swept(spark, root), _specs(spark, root))
     write_table(detail, f"{out}/pass_detail", partition_by=["ea", "symbol", "timeframe"])
-    write_table(ops.param_summary(sweep), f"{out}/param_summary", partition_by=["ea", "symbol", "timeframe"],
-                sort_by=["idx"])
+    summary = write_and_read(
+        ops.param_summary(sweep), f"{out}/param_summary", partition_by=["ea", "symbol", "timeframe"], sort_by=["idx"]
+    )
     sweeps = sweep.select(*ops.SWEEP_KEYS).distinct()
-    return read_written(spark, f"{out}/param_summary", SUMMARY_COLUMNS).join(sweeps, ops.SWEEP_KEYS, "left_semi")
+    return summary.join(sweeps, ops.SWEEP_KEYS, "left_semi")
 
 
 def sweep_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import excursion as ops
 from tradelens.session import job_output
 from tradelens.sources import tables
-from tradelens.sources.sinks import read_written, write_table
+from tradelens.sources.sinks import write_and_read, write_table
 
 # Entry year of the cohort that ``entry_cohort`` selects by default.
 DEFAULT_COHORT_YEAR = 2021
@@ -100,9 +100,8 @@ def tracker_quarantine(spark: SparkSession, root: str, out: str | None = None) -
     """Flagged steps, also written to a quarantine table partitioned by run."""
     flagged = ops.tracker_quarantine(_log(spark, root))
     out = out or job_output(spark, "tracker_quarantine", root)
-    write_table(flagged, out, partition_by=["path"], sort_by=["orderno", "shift"])
-    cols = ["path", "orderno", "shift", "rule", "n_rows", "n_values"]
-    return read_written(spark, out, cols).join(_log(spark, root).select("path").distinct(), "path", "left_semi")
+    written = write_and_read(flagged, out, partition_by=["path"], sort_by=["orderno", "shift"])
+    return written.join(_log(spark, root).select("path").distinct(), "path", "left_semi")
 
 
 def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -114,11 +113,10 @@ def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or job_output(spark, "tracker_edge_job", root)
     log = _log(spark, root)
-    write_table(ops.edge_ratio_all(log), f"{out}/edge_ratio", partition_by=["path"])
     write_table(ops.edge_ratio_matrix(log), f"{out}/edge_ratio_matrix", partition_by=["path"])
     write_table(ops.move_stats_all(log), f"{out}/move_stats_all", partition_by=["path"])
     write_table(ops.move_stats_by_year(log), f"{out}/move_stats_by_year", partition_by=["path"])
     write_table(ops.move_stats_by_hour(log), f"{out}/move_stats_by_hour", partition_by=["path"])
-    cols = ["path", "grouping", "entry_year", "entry_hour", "shift", "mean_mfe", "mean_mae", "edge_ratio"]
     runs = log.select("path").distinct()
-    return read_written(spark, f"{out}/edge_ratio", cols).join(runs, "path", "left_semi")
+    written = write_and_read(ops.edge_ratio_all(log), f"{out}/edge_ratio", partition_by=["path"])
+    return written.join(runs, "path", "left_semi")

@@ -14,7 +14,7 @@ from tradelens.functions.paths import BACKTEST_PATH
 from tradelens.operators import trades as ops
 from tradelens.session import job_output
 from tradelens.sources import tables
-from tradelens.sources.sinks import read_written, write_table
+from tradelens.sources.sinks import write_and_read, write_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +109,7 @@ def event_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
     """Flagged events, also written to a quarantine table partitioned by run."""
     flagged = ops.event_quarantine(_events(spark, root))
     out = out or job_output(spark, "event_quarantine", root)
-    write_table(flagged, out, partition_by=["run_id"], sort_by=["seq"])
-    return read_written(spark, out, ["run_id", "seq", "rule", "order_no", "n_copies"]).join(
+    return write_and_read(flagged, out, partition_by=["run_id"], sort_by=["seq"]).join(
         _events(spark, root).select("run_id").distinct(), "run_id", "left_semi"
     )
 
@@ -125,9 +124,10 @@ def events_trades_job(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or job_output(spark, "events_trades_job", root)
     events = _events(spark, root)
     trades = ops.full_trades(events)
-    write_table(trades, f"{out}/trades", partition_by=["run_id"], sort_by=["order_no"])
     runs = events.select("run_id").distinct()
-    written = read_written(spark, f"{out}/trades", ops.FULL_TRADE_COLUMNS).join(runs, "run_id", "left_semi")
+    written = write_and_read(trades, f"{out}/trades", partition_by=["run_id"], sort_by=["order_no"]).join(
+        runs, "run_id", "left_semi"
+    )
     for bucket in ("year", "month"):
         write_table(ops.summarise(written, bucket), f"{out}/summary_{bucket}", partition_by=["run_id"])
     return written

@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tradelens.functions.html import cell_text, first_cell_title
 from tradelens.functions.paths import report_keys
@@ -23,7 +24,7 @@ CELL_PATTERN = r"""(?is)<td\b(?:[^>"']|"[^"]*"|'[^']*')*>(.*?)(?=<td\b|</tr\s*>|
 COMPLETE_PATTERN = r"(?i)</html>\s*\z"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def decode_cp932(content: pd.Series) -> pd.Series:
     """Decode Shift-JIS (Windows code page 932) bytes; NULL stays NULL."""
     return content.map(lambda b: None if b is None else bytes(b).decode("cp932", errors="replace"))

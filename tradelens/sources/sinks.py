@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(
@@ -36,6 +37,25 @@ def write_table(
     writer.save(path)
 
 
-def read_written(spark: SparkSession, path: str, columns: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Read a written table back with its columns in the given order."""
-    return spark.read.format(fmt).load(path).select(*columns)
+def read_written(spark: SparkSession, path: str, columns: Sequence[str], fmt: str = "parquet",
+                 schema: StructType | None = None) -> DataFrame:
+    """Read a written table back with its columns in the given order.
+
+    With ``schema`` the read needs no files to infer it from, so a table that
+    received no rows reads back as empty.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path).select(*columns)
+
+
+def write_and_read(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write ``df`` as a partitioned Parquet table and return the written table, read back."""
+    write_table(df, path, partition_by=partition_by, sort_by=sort_by)
+    return read_written(df.sparkSession, path, df.columns, schema=df.schema)
