@@ -162,28 +162,25 @@ def edge_ratio(tracker: DataFrame, grouping: str) -> DataFrame:
 
 def edge_ratio_all(tracker: DataFrame) -> DataFrame:
     """The three cohort groupings of ``edge_ratio`` in one aggregate, marked by ``grouping``."""
-    cols = ["entry_year", "entry_hour"]
-    agg = excursions_with_entries(tracker).groupingSets(
-        [["path", "shift", "entry_year", "entry_hour"], ["path", "shift", "entry_year"], ["path", "shift", "entry_hour"]],
-        "path", "shift", *cols,
-    ).agg(_grouping_label(cols).alias("grouping"), *_edge_columns())
-    return _with_ratio(agg).select(
-        "path", "grouping", "entry_year", "entry_hour", "shift", "mean_mfe", "mean_mae", "edge_ratio"
-    )
+    return edge_ratio_all_from(excursions_with_entries(tracker))
 
 
 def edge_ratio_matrix(tracker: DataFrame) -> DataFrame:
-    """One row per observed cohort: order count, the run's first shift, and ratios for every shift.
+    """One row per observed cohort: order count, the run's first shift, and ratios for every shift."""
+    log = clustered(tracker)
+    entries = order_entries(log)
+    domain = log.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
+    return matrix_from(edge_ratio_all(tracker), cohort_sizes(entries), domain)
+
+
+def matrix_from(edge_long: DataFrame, sizes: DataFrame, domain: DataFrame) -> DataFrame:
+    """Lay the long edge-ratio table out as one array per cohort over the run's shift range.
 
     The per-cohort ratios are gathered into a shift -> ratio map (bounded by
     the run's shift range) and laid out over ``sequence(min_shift, max_shift)``,
     so every cohort of a run gets an array of the same length.
     """
-    log = clustered(tracker)
-    entries = order_entries(log)
-    sizes = cohort_sizes(entries)
-    domain = log.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
-    ratios = edge_ratio_all(tracker).groupBy("path", "grouping", "entry_year", "entry_hour").agg(
+    ratios = edge_long.groupBy("path", "grouping", "entry_year", "entry_hour").agg(
         F.map_from_entries(F.collect_list(F.struct("shift", "edge_ratio"))).alias("by_shift")
     )
     keys = ["path", "grouping", "entry_year", "entry_hour"]
@@ -197,6 +194,37 @@ def edge_ratio_matrix(tracker: DataFrame) -> DataFrame:
     )
 
 
+def edge_ratio_all_from(exc_entries: DataFrame) -> DataFrame:
+    """The three cohort groupings of edge ratios from excursion rows that carry entry year and hour."""
+    cols = ["entry_year", "entry_hour"]
+    agg = exc_entries.groupingSets(
+        [["path", "shift", "entry_year", "entry_hour"], ["path", "shift", "entry_year"], ["path", "shift", "entry_hour"]],
+        "path", "shift", *cols,
+    ).agg(_grouping_label(cols).alias("grouping"), *_edge_columns())
+    return _with_ratio(agg).select(
+        "path", "grouping", "entry_year", "entry_hour", "shift", "mean_mfe", "mean_mae", "edge_ratio"
+    )
+
+
+def rows_with_entries(tracker: DataFrame) -> DataFrame:
+    """Log rows carrying their order's entry year and hour, clustered by order."""
+    log = clustered(tracker)
+    return log.join(order_entries(log), ORDER_KEYS)
+
+
+def excursions_from_rows(rows: DataFrame) -> DataFrame:
+    """Excursion rows with entry year and hour, from log rows that already carry them."""
+    steps = rows.groupBy(*ORDER_KEYS, "entry_year", "entry_hour", "shift").agg(
+        F.max("pl").alias("step_max"), F.min("pl").alias("step_min")
+    )
+    upto = Window.partitionBy(*ORDER_KEYS).orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.select(
+        *ORDER_KEYS, "entry_year", "entry_hour", "shift",
+        F.max("step_max").over(upto).alias("mfe"),
+        F.min("step_min").over(upto).alias("mae"),
+    )
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on keys that may be NULL on both sides (cohort columns a grouping lacks)."""
     l_ = left.alias("l")
@@ -264,17 +292,12 @@ def move_stats_all(tracker: DataFrame) -> DataFrame:
     return distribution(tracker, ["path", "shift"])
 
 
-def _rows_with_entries(tracker: DataFrame) -> DataFrame:
-    log = clustered(tracker)
-    return log.join(order_entries(log), ORDER_KEYS)
-
-
 def move_stats_by_year(tracker: DataFrame) -> DataFrame:
-    return distribution(_rows_with_entries(tracker), ["path", "entry_year", "shift"])
+    return distribution(rows_with_entries(tracker), ["path", "entry_year", "shift"])
 
 
 def move_stats_by_hour(tracker: DataFrame) -> DataFrame:
-    return distribution(_rows_with_entries(tracker), ["path", "entry_hour", "shift"])
+    return distribution(rows_with_entries(tracker), ["path", "entry_hour", "shift"])
 
 
 def excursion_extremes(tracker: DataFrame) -> DataFrame:

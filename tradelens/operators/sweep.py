@@ -102,18 +102,24 @@ def swept_values(passes: DataFrame, swept: DataFrame) -> DataFrame:
     choice of broadcast to the optimizer and Adaptive Query Execution, which
     see its real size.
     """
-    pairs = param_pairs(F.col("params_text"))
-    values = F.when(has_unique_names(pairs), F.map_from_entries(pairs))
-    keyed = with_sweep_keys(passes).join(swept_lists(swept), "ea")
+    # The name -> value map is built once per pass, before the join, so the
+    # optimizer cannot inline it into the per-parameter lambda below.
+    prepared = (
+        with_sweep_keys(passes)
+        .withColumn("_pairs", param_pairs(F.col("params_text")))
+        .withColumn("_values", F.when(has_unique_names(F.col("_pairs")), F.map_from_entries(F.col("_pairs"))))
+        .drop("_pairs")
+    )
+    keyed = prepared.join(swept_lists(swept), "ea")
     return keyed.withColumn(
         "params",
         F.transform(
             F.col("swept"),
             lambda name: F.struct(
-                name.alias("name"), numeric_value(F.try_element_at(values, name)).alias("value")
+                name.alias("name"), numeric_value(F.try_element_at(F.col("_values"), name)).alias("value")
             ),
         ),
-    ).drop("swept")
+    ).drop("swept", "_values")
 
 
 def cast_swept_params(passes: DataFrame, swept: DataFrame) -> DataFrame:
@@ -160,9 +166,12 @@ def tag_passes(passes: DataFrame, specs: DataFrame) -> DataFrame:
 
 def pass_detail(passes: DataFrame, swept: DataFrame, specs: DataFrame) -> DataFrame:
     """Sweep detail: swept values, window, symbol, timeframe and six metrics per pass."""
-    tagged = sweep_passes(passes, swept).join(
-        window_index(specs), ["ea", "symbol", "timeframe", "date_to"], "left"
-    )
+    return pass_detail_from(sweep_passes(passes, swept), specs)
+
+
+def pass_detail_from(sweep: DataFrame, specs: DataFrame) -> DataFrame:
+    """Sweep detail from passes that already carry sweep keys and ``params``."""
+    tagged = sweep.join(window_index(specs), ["ea", "symbol", "timeframe", "date_to"], "left")
     return tagged.select(
         "ea", "symbol", "timeframe", "params",
         test_period(F.col("date_from"), F.col("date_to")).alias("test_period"),

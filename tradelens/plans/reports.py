@@ -95,7 +95,7 @@ def backtest_report_job(spark: SparkSession, root: str, out: str | None = None)
         f"{out}/rejected", partition_by=["source"],
     )
     kept = ops.report_checks(grid).where(F.col("has_rows") & F.col("rows_ok")).select("path")
-    usable = grid.join(kept, "path", "left_semi")
+    usable = grid.join(kept, "path", "left_semi").checkpoint()
     header = ops.summary_long(ops.backtest_summary(usable)).withColumnRenamed("path", "run_id")
     write_table(header, f"{out}/header", partition_by=["run_id"], sort_by=["position"])
     events = ops.report_order_events(usable)

@@ -134,8 +134,8 @@ def _sweep_job(spark: SparkSession, root: str, passes: DataFrame, verdicts: Data
         f"{out}/rejected", partition_by=["source"],
     )
     usable = _usable(passes, verdicts.where(F.col("source") == source))
-    sweep = ops.sweep_passes(usable, _swept(spark, root))
-    detail = ops.pass_detail(usable, _swept(spark, root), _specs(spark, root))
+    sweep = ops.sweep_passes(usable, _swept(spark, root)).checkpoint()
+    detail = ops.pass_detail_from(sweep, _specs(spark, root))
     write_table(detail, f"{out}/pass_detail", partition_by=["ea", "symbol", "timeframe"])
     summary = write_and_read(
         ops.param_summary(sweep), f"{out}/param_summary", partition_by=["ea", "symbol", "timeframe"], sort_by=["idx"]

@@ -109,14 +109,19 @@ def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) ->
 
     Writes, partitioned by run: the long edge-ratio table, the edge-ratio
     matrices with order counts, and the profit distributions for all orders,
-    per entry year and per entry hour. A rerun replaces only the runs it reads.
+    per entry year and per entry hour. The log rows tagged with their entry
+    cohort are checkpointed once (one shuffle by order), and every output is
+    derived from that copy. A rerun replaces only the runs it reads.
     """
     out = out or job_output(spark, "tracker_edge_job", root)
-    log = _log(spark, root)
-    write_table(ops.edge_ratio_matrix(log), f"{out}/edge_ratio_matrix", partition_by=["path"])
-    write_table(ops.move_stats_all(log), f"{out}/move_stats_all", partition_by=["path"])
-    write_table(ops.move_stats_by_year(log), f"{out}/move_stats_by_year", partition_by=["path"])
-    write_table(ops.move_stats_by_hour(log), f"{out}/move_stats_by_hour", partition_by=["path"])
-    runs = log.select("path").distinct()
-    written = write_and_read(ops.edge_ratio_all(log), f"{out}/edge_ratio", partition_by=["path"])
-    return written.join(runs, "path", "left_semi")
+    rows = ops.rows_with_entries(_log(spark, root)).checkpoint()
+    exc = ops.excursions_from_rows(rows)
+    edge_long = write_and_read(ops.edge_ratio_all_from(exc), f"{out}/edge_ratio", partition_by=["path"])
+    entries = rows.select(*ops.ORDER_KEYS, "entry_year", "entry_hour").dropDuplicates(ops.ORDER_KEYS)
+    domain = rows.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
+    matrix = ops.matrix_from(edge_long, ops.cohort_sizes(entries), domain)
+    write_table(matrix, f"{out}/edge_ratio_matrix", partition_by=["path"])
+    write_table(ops.distribution(rows, ["path", "shift"]), f"{out}/move_stats_all", partition_by=["path"])
+    write_table(ops.distribution(rows, ["path", "entry_year", "shift"]), f"{out}/move_stats_by_year", partition_by=["path"])
+    write_table(ops.distribution(rows, ["path", "entry_hour", "shift"]), f"{out}/move_stats_by_hour", partition_by=["path"])
+    return edge_long.join(rows.select("path").distinct(), "path", "left_semi")
