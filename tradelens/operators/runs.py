@@ -95,10 +95,15 @@ def output_paths(report_files: DataFrame, order_events: DataFrame, opt_passes: D
 
 
 def _match() -> Column:
-    """A manifest row ``m`` matches an output path ``f`` with equal kind and keys (and end date, if dated)."""
+    """A manifest row ``m`` matches an output path ``f`` with equal kind and keys (and end date, if dated).
+
+    Manifest keys are never NULL, so null-safe equality matches the same rows;
+    it also keeps the optimizer from inferring NULL filters on the path keys
+    and pushing that per-row path parsing below the de-duplication of paths.
+    """
     same = F.lit(True)
     for key in ("kind", "ea", "symbol", "timeframe"):
-        same = same & (F.col(f"m.{key}") == F.col(f"f.{key}"))
+        same = same & F.col(f"m.{key}").eqNullSafe(F.col(f"f.{key}"))
     dated = (F.col("m.kind") == "validation") | (F.col("m.date_to") == F.col("f.date_to"))
     return same & dated
 
@@ -114,5 +119,6 @@ def run_coverage(manifest: DataFrame, files: DataFrame) -> tuple[DataFrame, Data
     ).agg(F.count_distinct(F.col("f.path")).alias("n_files")).withColumn(
         "status", F.when(F.col("n_files") >= 1, F.lit("present")).otherwise(F.lit("missing"))
     )
-    unmatched = f.join(m, _match(), "left_anti")
+    matched = joined.where(F.col("f.path").isNotNull()).select(F.col("f.path").alias("path")).distinct()
+    unmatched = files.join(matched, "path", "left_anti")
     return coverage, unmatched
