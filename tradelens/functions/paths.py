@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BACKTEST_PATH = r"^.*/BKT_([^/\-]+)/RESULT-([A-Z]{6})-([0-9]{8})-([A-Z]+[0-9]+)\.html$"
-OPTIMIZATION_PATH = r"^.*/OPT_([^/\-]+)/RESULT-OPT-([A-Z]{6})-([0-9]{8})-([A-Z]+[0-9]+)\.html$"
-TRACKER_PATH = r"^.*/VLD_([^/\-]+)/TRACK-([A-Z]{6})-([A-Z]+[0-9]+)\.csv$"
+BACKTEST_PATH = r"/BKT_([^/\-]+)/RESULT-([A-Z]{6})-([0-9]{8})-([A-Z]+[0-9]+)\.html$"
+OPTIMIZATION_PATH = r"/OPT_([^/\-]+)/RESULT-OPT-([A-Z]{6})-([0-9]{8})-([A-Z]+[0-9]+)\.html$"
+TRACKER_PATH = r"/VLD_([^/\-]+)/TRACK-([A-Z]{6})-([A-Z]+[0-9]+)\.csv$"
 PARAM_FILE_PATH = r"^(.*/)?([^/]+)\.set$"
 
 
@@ -52,30 +52,32 @@ def report_keys(path: Column) -> dict[str, Column]:
     }
 
 
+def _group(path: Column, pattern: str, i: int) -> Column:
+    """Group ``i`` of ``pattern`` in ``path``; NULL when the path does not match (groups are never empty)."""
+    return F.nullif(F.regexp_extract(path, pattern, i), F.lit(""))
+
+
 def optimization_keys(path: Column) -> dict[str, Column]:
     """ea, symbol, timeframe and date_to of an optimization report path (NULL otherwise)."""
-    ok = path.rlike(OPTIMIZATION_PATH)
 
     def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(path, OPTIMIZATION_PATH, i))
+        return _group(path, OPTIMIZATION_PATH, i)
 
     return {"ea": part(1), "symbol": part(2), "timeframe": part(4), "date_to": _yyyymmdd(part(3))}
 
 
 def backtest_keys(path: Column) -> dict[str, Column]:
-    ok = path.rlike(BACKTEST_PATH)
 
     def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(path, BACKTEST_PATH, i))
+        return _group(path, BACKTEST_PATH, i)
 
     return {"ea": part(1), "symbol": part(2), "timeframe": part(4), "date_to": _yyyymmdd(part(3))}
 
 
 def tracker_keys(path: Column) -> dict[str, Column]:
-    ok = path.rlike(TRACKER_PATH)
 
     def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(path, TRACKER_PATH, i))
+        return _group(path, TRACKER_PATH, i)
 
     return {"ea": part(1), "symbol": part(2), "timeframe": part(3)}
 

@@ -56,7 +56,8 @@ def has_unique_names(pairs: Column) -> Column:
 
 
 def distinct_passes(passes: DataFrame) -> DataFrame:
-    return passes.dropDuplicates(PASS_KEYS)
+    """Each (report_path, pass_no) once. Repeated pass rows are exact copies, so a plain DISTINCT does it."""
+    return passes.distinct()
 
 
 def expand_params(passes: DataFrame) -> DataFrame:

@@ -40,12 +40,13 @@ TRADE_COLUMNS = [
 def distinct_events(events: DataFrame) -> DataFrame:
     """Events clustered by order, each ``(run_id, seq)`` once.
 
-    Repeated rows are exact copies, so keying the de-duplication on
-    ``(run_id, order_no, seq)`` is the same as keying it on ``(run_id, seq)``,
-    and the hash partitioning on the order satisfies it and every later
-    per-order aggregate.
+    Repeated rows are exact copies in every column used here, so a plain
+    DISTINCT over those columns (a hash aggregate with no value buffers) is the
+    same as keying the de-duplication on ``(run_id, seq)``; the hash
+    partitioning on the order satisfies it and every later per-order aggregate.
     """
-    return events.repartition("run_id", "order_no").dropDuplicates(["run_id", "order_no", "seq"])
+    columns = ["run_id", "order_no", "seq", "ts", "event_type", "lots", "price", "sl", "tp", "profit", "balance"]
+    return events.select(*columns).repartition("run_id", "order_no").distinct()
 
 
 def _last_known(col: str) -> Column:
@@ -368,8 +369,8 @@ def equity_drawdown(events: DataFrame) -> DataFrame:
     per-block maximum table.
     """
     closes = (
-        events.dropDuplicates(["run_id", "seq"])
-        .where(F.col("balance").isNotNull())
+        events.where(F.col("balance").isNotNull())
+        .select("run_id", "seq", "balance", "profit").distinct()
         .select("run_id", "seq", "balance", "profit", F.floor(F.col("seq") / SEQ_BLOCK).alias("block"))
     )
     first = closes.groupBy("run_id").agg(
