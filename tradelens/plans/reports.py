@@ -10,7 +10,7 @@ from tradelens.operators import trades as trade_ops
 from tradelens.session import job_output
 from tradelens.sources import reports as src
 from tradelens.sources import tables
-from tradelens.sources.sinks import write_and_read, write_table
+from tradelens.sources.sinks import checkpointed, write_and_read, write_table
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def backtest_report_job(spark: SparkSession, root: str, out: str | None = None)
         f"{out}/rejected", partition_by=["source"],
     )
     kept = ops.report_checks(grid).where(F.col("has_rows") & F.col("rows_ok")).select("path")
-    usable = grid.join(kept, "path", "left_semi").checkpoint()
+    usable = checkpointed(grid.join(kept, "path", "left_semi"))
     header = ops.summary_long(ops.backtest_summary(usable)).withColumnRenamed("path", "run_id")
     write_table(header, f"{out}/header", partition_by=["run_id"], sort_by=["position"])
     events = ops.report_order_events(usable)

@@ -16,7 +16,7 @@ from tradelens.operators import sweep as ops
 from tradelens.session import job_output
 from tradelens.sources import reports as report_src
 from tradelens.sources import tables
-from tradelens.sources.sinks import write_and_read, write_table
+from tradelens.sources.sinks import checkpointed, write_and_read, write_table
 
 
 def _parsed_passes(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def _sweep_job(spark: SparkSession, root: str, passes: DataFrame, verdicts: Data
         f"{out}/rejected", partition_by=["source"],
     )
     usable = _usable(passes, verdicts.where(F.col("source") == source))
-    sweep = ops.sweep_passes(usable, _swept(spark, root)).checkpoint()
+    sweep = checkpointed(ops.sweep_passes(usable, _swept(spark, root)))
     detail = ops.pass_detail_from(sweep, _specs(spark, root))
     write_table(detail, f"{out}/pass_detail", partition_by=["ea", "symbol", "timeframe"])
     summary = write_and_read(

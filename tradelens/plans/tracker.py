@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import excursion as ops
 from tradelens.session import job_output
 from tradelens.sources import tables
-from tradelens.sources.sinks import write_and_read, write_table
+from tradelens.sources.sinks import checkpointed, write_and_read, write_table
 
 # Entry year of the cohort that ``entry_cohort`` selects by default.
 DEFAULT_COHORT_YEAR = 2021
@@ -114,7 +114,7 @@ def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) ->
     derived from that copy. A rerun replaces only the runs it reads.
     """
     out = out or job_output(spark, "tracker_edge_job", root)
-    rows = ops.rows_with_entries(_log(spark, root)).checkpoint()
+    rows = checkpointed(ops.rows_with_entries(_log(spark, root)))
     exc = ops.excursions_from_rows(rows)
     edge_long = write_and_read(ops.edge_ratio_all_from(exc), f"{out}/edge_ratio", partition_by=["path"])
     entries = rows.select(*ops.ORDER_KEYS, "entry_year", "entry_hour").dropDuplicates(ops.ORDER_KEYS)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 
 def write_table(
@@ -59,3 +60,16 @@ def write_and_read(
     """Write ``df`` as a partitioned Parquet table and return the written table, read back."""
     write_table(df, path, partition_by=partition_by, sort_by=sort_by)
     return read_written(df.sparkSession, path, df.columns, schema=df.schema)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved once to the reliable checkpoint folder, with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the action and again for the checkpoint files; the
+    cache is released as soon as the reliable copy exists.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.operators import reports as ops
 from tradelens.sources import reports as src
-from tradelens.sources.sinks import write_table
+from tradelens.sources.sinks import checkpointed, write_table
 from tradelens.sources.tables import TABLE_COLUMNS
 
 OUTPUTS = ("passes", "rejected", "headers", "events")
@@ -49,8 +49,8 @@ def landed_files(spark: SparkSession, landing: str, files_per_batch: int) -> Dat
 def ingest_batch(files: DataFrame, batch_id: int, out: str) -> None:
     """Parse one batch of report files and write its outputs under ``out``, partitioned by batch."""
     spark = files.sparkSession
-    files = files.checkpoint()
-    grid = src.report_grid(files).checkpoint()
+    files = checkpointed(files)
+    grid = checkpointed(src.report_grid(files))
     empty_passes = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in TABLE_COLUMNS["opt_passes"]))
     verdicts = ops.usable_reports(files, grid, empty_passes)
     kept = verdicts.where(F.col("status") == "kept").select("path")

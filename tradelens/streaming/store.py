@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tradelens.sources.sinks import checkpointed
+
 BUCKET = "bucket"
 
 
@@ -76,7 +78,7 @@ class BucketedStore:
         old = self.read_with_buckets().join(F.broadcast(touched), BUCKET, "left_semi")
         merged = combine(old.drop(BUCKET).unionByName(staged.drop(BUCKET)))
         merged = merged.select(*[f.name for f in self.schema.fields]).withColumn(BUCKET, self.bucket_of())
-        merged = merged.checkpoint()
+        merged = checkpointed(merged)
         (
             merged.repartition(BUCKET).sortWithinPartitions(BUCKET, *self.keys)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators import sweep as ops
-from tradelens.sources.sinks import write_table
+from tradelens.sources.sinks import checkpointed, write_table
 from tradelens.streaming.store import BucketedStore
 
 PARTIAL_DDL = (
@@ -80,8 +80,8 @@ class StabilityStore:
 
     def merge_reports(self, passes: DataFrame, swept: DataFrame) -> None:
         """Apply a batch of whole reports' passes: replace their partials, then recombine touched sweeps."""
-        batch = report_partials(passes, swept).checkpoint()
-        reports = passes.select("report_path").distinct().checkpoint()
+        batch = checkpointed(report_partials(passes, swept))
+        reports = checkpointed(passes.select("report_path").distinct())
 
         def replace(rows: DataFrame) -> DataFrame:
             old = rows.join(batch.select("report_path").distinct(), "report_path", "left_anti")
