@@ -87,15 +87,24 @@ def excursions(tracker: DataFrame) -> DataFrame:
 
 
 def excursion_grid(tracker: DataFrame) -> DataFrame:
-    """Every order by every shift of its run's range; excursions where logged, NULL in gaps."""
-    log = clustered(tracker)
-    entries = order_entries(log)
-    domain = log.groupBy("path").agg(F.min("shift").alias("lo"), F.max("shift").alias("hi"))
-    grid = entries.join(domain, "path").select(
-        *ORDER_KEYS, F.explode(F.sequence("lo", "hi")).alias("shift"), "entry_year", "entry_hour"
+    """Every order by every shift of its run's range; excursions where logged, NULL in gaps.
+
+    Each order's excursions are gathered into a shift -> (mfe, mae) map inside
+    the partition that already holds the order (bounded by its logged shifts),
+    and the grid is laid out from that map, so the dense grid needs no join
+    against the excursion rows. Only the per-run shift range is joined in.
+    """
+    exc = excursions_with_entries(tracker)
+    per_order = exc.groupBy(*ORDER_KEYS, "entry_year", "entry_hour").agg(
+        F.map_from_entries(F.collect_list(F.struct("shift", F.struct("mfe", "mae")))).alias("by_shift")
     )
-    return grid.join(running_excursions(step_extremes(log)), [*ORDER_KEYS, "shift"], "left").select(
-        *ORDER_KEYS, "shift", "entry_year", "entry_hour", "mfe", "mae"
+    domain = tracker.groupBy("path").agg(F.min("shift").alias("lo"), F.max("shift").alias("hi"))
+    grid = per_order.join(domain, "path").select(
+        *ORDER_KEYS, F.explode(F.sequence("lo", "hi")).alias("shift"), "entry_year", "entry_hour", "by_shift"
+    )
+    cell = F.try_element_at(F.col("by_shift"), F.col("shift"))
+    return grid.select(
+        *ORDER_KEYS, "shift", "entry_year", "entry_hour", cell.getField("mfe").alias("mfe"), cell.getField("mae").alias("mae")
     )
 
 
@@ -126,9 +135,28 @@ def entry_cohort(tracker: DataFrame, entries: DataFrame, year: int) -> DataFrame
 
 
 def excursions_with_entries(tracker: DataFrame) -> DataFrame:
-    """Excursion rows carrying their order's entry year and hour (co-partitioned join)."""
-    log = clustered(tracker)
-    return running_excursions(step_extremes(log)).join(order_entries(log), ORDER_KEYS)
+    """Excursion rows carrying their order's entry year and hour.
+
+    One shuffle of the log by order: per-step extremes and earliest times are
+    aggregated in place, and one window per order yields both the running
+    excursions and the order's entry time, so no join with a separate entry
+    table (and no second shuffle of the log) is needed.
+    """
+    steps = clustered(tracker).groupBy(*ORDER_KEYS, "shift").agg(
+        F.max("pl").alias("step_max"), F.min("pl").alias("step_min"), F.min("time").alias("step_t0")
+    )
+    upto = Window.partitionBy(*ORDER_KEYS).orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*ORDER_KEYS)
+    exc = steps.select(
+        *ORDER_KEYS, "shift",
+        F.max("step_max").over(upto).alias("mfe"),
+        F.min("step_min").over(upto).alias("mae"),
+        epoch_to_utc(F.min("step_t0").over(whole)).alias("entry_ts"),
+    )
+    return exc.select(
+        *ORDER_KEYS, "shift", "mfe", "mae",
+        F.year("entry_ts").alias("entry_year"), F.hour("entry_ts").alias("entry_hour"),
+    )
 
 
 # Excursions are summed in fixed point (units of 1e-6 pip, as longs) so that
@@ -207,9 +235,12 @@ def edge_ratio_all_from(exc_entries: DataFrame) -> DataFrame:
 
 
 def rows_with_entries(tracker: DataFrame) -> DataFrame:
-    """Log rows carrying their order's entry year and hour, clustered by order."""
-    log = clustered(tracker)
-    return log.join(order_entries(log), ORDER_KEYS)
+    """Log rows carrying their order's entry year and hour, from one shuffle by order and a window."""
+    whole = Window.partitionBy(*ORDER_KEYS)
+    entry_ts = epoch_to_utc(F.min("time").over(whole))
+    return clustered(tracker).select(
+        *tracker.columns, F.year(entry_ts).alias("entry_year"), F.hour(entry_ts).alias("entry_hour")
+    )
 
 
 def excursions_from_rows(rows: DataFrame) -> DataFrame:

@@ -200,24 +200,28 @@ def balance_ffill(trades: DataFrame) -> DataFrame:
     A blocked forward fill over order numbers: blocks of ``ORDER_BLOCK``
     consecutive order numbers are filled inside one task, and the last filled
     balance of each earlier block is carried in from a per-block summary, which
-    is small (one row per block). A run of any size is never one task.
+    is small (one row per block). Both the fill and the summary come from one
+    window partitioning by (run, block), so the trades are shuffled once; a run
+    of any size is never one task.
     """
     base = trades.select(
         "run_id", "order_no",
         F.when(filled_flag() == 1, F.col("balance")).alias("kept"),
         F.floor(F.col("order_no") / ORDER_BLOCK).alias("block"),
     )
-    in_block = Window.partitionBy("run_id", "block").orderBy("order_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = base.withColumn("local_fill", F.last("kept", ignorenulls=True).over(in_block))
-    block_last = base.groupBy("run_id", "block").agg(
-        F.max_by("kept", F.when(F.col("kept").isNotNull(), F.col("order_no"))).alias("block_last")
+    in_block = Window.partitionBy("run_id", "block").orderBy("order_no")
+    local = base.select(
+        "run_id", "order_no", "block",
+        F.last("kept", ignorenulls=True).over(
+            in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ).alias("local_fill"),
+        F.last("kept", ignorenulls=True).over(
+            in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ).alias("block_last"),
     )
+    blocks = local.groupBy("run_id", "block").agg(F.first("block_last").alias("block_last"))
     before = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_last.withColumn("carry_in", F.last("block_last", ignorenulls=True).over(before)).select(
-        "run_id", "block", "carry_in"
-    )
+    carry = blocks.select("run_id", "block", F.last("block_last", ignorenulls=True).over(before).alias("carry_in"))
     return local.join(carry, ["run_id", "block"], "left").select(
         "run_id", "order_no", F.coalesce("local_fill", "carry_in").alias("balance")
     )
