@@ -16,7 +16,7 @@ EVENT_SCHEMA = (
 )
 
 # seq, time, type, order, lots, price, sl, tp, profit, balance
-F1_EVENTS = [
+HAND_WORKED_EVENTS = [
     (1, "2020-12-30 09:00", "buy limit", 1, 0.1, 102, 101.5, 0, None, None),
     (2, "2020-12-30 10:00", "delete", 1, 0.1, 102, 101.5, 0, None, None),
     (3, "2020-12-30 11:00", "buy", 2, 0.1, 103, 102.5, 104, None, None),
@@ -40,11 +40,11 @@ def _ts(text: str) -> dt.datetime:
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M")
 
 
-def f1_events(spark: SparkSession, run_id: str = "r1", repeat_seq: tuple[int, ...] = (4, 13)) -> DataFrame:
-    """The F1 order events of one run, with some rows landed twice (exact copies)."""
+def hand_worked_events(spark: SparkSession, run_id: str = "r1", repeat_seq: tuple[int, ...] = (4, 13)) -> DataFrame:
+    """The hand-worked order events of one run, with some rows landed twice (exact copies)."""
     loaded = dt.datetime(2021, 3, 1)
     rows = []
-    for seq, ts, typ, order, lots, price, sl, tp, profit, balance in F1_EVENTS:
+    for seq, ts, typ, order, lots, price, sl, tp, profit, balance in HAND_WORKED_EVENTS:
         row = (run_id, seq, _ts(ts), typ, order, float(lots), float(price), float(sl), float(tp),
                None if profit is None else float(profit), None if balance is None else float(balance), loaded)
         rows.append(row)
@@ -56,7 +56,7 @@ def f1_events(spark: SparkSession, run_id: str = "r1", repeat_seq: tuple[int, ..
 TRACKER_SCHEMA = "path string, orderno bigint, shift int, time bigint, pl double"
 
 # orderno, shift, epoch seconds, pl
-F4_TRACKER = [
+HAND_WORKED_TRACKER = [
     (1, 1, 1609455600, 2.0),
     (1, 2, 1609459200, -4.0),
     (1, 3, 1609462800, 6.0),
@@ -69,5 +69,5 @@ F4_TRACKER = [
 ]
 
 
-def f4_tracker(spark: SparkSession, path: str = "/t/VLD_X/TRACK-USDJPY-H1.csv") -> DataFrame:
-    return spark.createDataFrame([(path, *r) for r in F4_TRACKER], TRACKER_SCHEMA)
+def hand_worked_tracker(spark: SparkSession, path: str = "/t/VLD_X/TRACK-USDJPY-H1.csv") -> DataFrame:
+    return spark.createDataFrame([(path, *r) for r in HAND_WORKED_TRACKER], TRACKER_SCHEMA)

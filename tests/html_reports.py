@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 
-F2_HEADER = {
+HEADER_CELLS = {
     0: {1: "USDJPY"},
     1: {1: "1時間足(H1)  2020.12.30 00:00 - 2021.02.02 23:00 (2020.12.30 - 2021.02.03)"},
     2: {1: "全ティック"},

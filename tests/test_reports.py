@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.html_reports import F2_HEADER, detail_table, document, header_table
+from tests.html_reports import HEADER_CELLS, detail_table, document, header_table
 from tradelens.operators import reports as ops
 from tradelens.sources import reports as src
 from tradelens.sources import tables
@@ -27,7 +27,7 @@ EVENT_ROWS = [
 
 
 def _backtest(encoding: str, upper: bool) -> bytes:
-    text = document(header_table(F2_HEADER, upper=upper), detail_table(EVENT_ROWS, upper=upper))
+    text = document(header_table(HEADER_CELLS, upper=upper), detail_table(EVENT_ROWS, upper=upper))
     return text.encode(encoding)
 
 
@@ -67,7 +67,7 @@ def test_scan_reports_keys_and_encodings(spark):
     assert odd["kind"] is None and odd["encoding"] == "empty"
 
 
-F3_PASSES = {
+WINDOW_PASSES = {
     "w1": [("1", "Fast=5; Slow=20; Lots=0.1; ", 100, 10, 1.5, 10, 40, 4),
            ("2", "Fast=10; Slow=20; Lots=0.1; ", 50, 5, 1.25, 10, 30, 3),
            ("3", "Fast=15; Slow=20; Lots=0.1; ", -30, 3, 0.5, -10, 60, 6)],
@@ -80,9 +80,9 @@ F3_PASSES = {
 WINDOW_DATES = {"w1": "20210203", "w2": "20210306", "w3": "20210406", "w4": "20210507"}
 
 
-def f3_files(spark, quoted=True):
+def sweep_report_files(spark, quoted=True):
     docs = {}
-    for w, passes in F3_PASSES.items():
+    for w, passes in WINDOW_PASSES.items():
         rows = [[p[0]] + ["" if v is None else f"{v:,}" for v in p[2:]] for p in passes]
         titles = [p[1] for p in passes]
         head = header_table({0: {1: "USDJPY"}, 1: {1: "1 Hour (H1)"}, 2: {1: "model"}, 3: {1: "1000000"}, 4: {1: "5"}},
@@ -93,7 +93,7 @@ def f3_files(spark, quoted=True):
 
 
 def test_optimization_passes_and_rejects(spark):
-    files = f3_files(spark)
+    files = sweep_report_files(spark)
     grid = src.report_grid(files)
     passes = ops.optimization_passes(grid)
     assert passes.count() == 8
@@ -113,7 +113,7 @@ def test_truncated_and_empty_reports_are_rejected(spark):
         "/t/BKT_Demo/RESULT-USDJPY-20210202-H1.html": whole,
         "/t/BKT_Demo/RESULT-EURUSD-20210202-H1.html": whole[: len(whole) // 2],
         "/t/BKT_Demo/RESULT-GBPUSD-20210202-H1.html": b"",
-        "/t/BKT_Demo/RESULT-AUDUSD-20210202-H1.html": document(header_table(F2_HEADER)).encode(),
+        "/t/BKT_Demo/RESULT-AUDUSD-20210202-H1.html": document(header_table(HEADER_CELLS)).encode(),
     }
     files = files_df(spark, docs)
     empty = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in tables.TABLE_COLUMNS["opt_passes"]))
@@ -148,7 +148,7 @@ def test_round_trip_of_order_events(spark, small_root):
         F.lit("</tr>"),
     )
     # Test-only rendering: whole runs are small at this scale.
-    head = header_table(F2_HEADER)
+    head = header_table(HEADER_CELLS)
     docs = events.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("seq", row.alias("html")))).alias("rows"))
     text = F.concat(
         F.lit("<html><body>" + head + "<table><tr><td>#</td></tr>"),

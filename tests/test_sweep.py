@@ -8,24 +8,24 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_reports import f3_files
+from tests.test_reports import sweep_report_files
 from tradelens.operators import reports as report_ops
 from tradelens.operators import runs as run_ops
 from tradelens.operators import sweep as ops
 from tradelens.sources import reports as src
 from tradelens.sources import tables
 
-F5_LINES = ["Fast=5", "Fast,F=1\r", "Slow=20", " Slow,F=1 ", "Lots=0.1", "Lots,F=0", "TF=15", "Fast,F=1", "", "Lots,1=0.1"]
+SET_FILE_LINES = ["Fast=5", "Fast,F=1\r", "Slow=20", " Slow,F=1 ", "Lots=0.1", "Lots,F=0", "TF=15", "Fast,F=1", "", "Lots,1=0.1"]
 
 
-def f5_params(spark):
+def set_file_rows(spark):
     return spark.createDataFrame(
-        [("/t/presets/Demo.set", i + 1, line) for i, line in enumerate(F5_LINES)], "path string, line_no int, line string"
+        [("/t/presets/Demo.set", i + 1, line) for i, line in enumerate(SET_FILE_LINES)], "path string, line_no int, line string"
     )
 
 
 def test_swept_params_match_exact_flags_only(spark):
-    got = {(r["ea"], r["param"]): r["position"] for r in ops.swept_params(f5_params(spark)).collect()}
+    got = {(r["ea"], r["param"]): r["position"] for r in ops.swept_params(set_file_rows(spark)).collect()}
     assert got == {("Demo", "Fast"): 2, ("Demo", "Slow"): 4}
 
 
@@ -67,14 +67,14 @@ def test_windows_do_not_overlap_or_leave_gaps(spark):
         assert (a["date_to"] - a["date_from"]).days == 60
 
 
-def test_f3_parameter_summary(spark):
-    files = f3_files(spark)
+def test_parameter_summary_by_hand(spark):
+    files = sweep_report_files(spark)
     grid = src.report_grid(files)
     empty = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in tables.TABLE_COLUMNS["opt_passes"]))
     verdicts = report_ops.usable_reports(files, grid, empty)
     kept = verdicts.where(F.col("status") == "kept").select(F.col("path").alias("report_path"))
     passes = ops.union_passes(empty, report_ops.optimization_passes(grid)).join(kept, "report_path", "left_semi")
-    sweep = ops.sweep_passes(passes, ops.swept_params(f5_params(spark)))
+    sweep = ops.sweep_passes(passes, ops.swept_params(set_file_rows(spark)))
     rows = {r["idx"]: r for r in ops.param_summary(sweep).collect()}
     assert sorted(rows) == [0, 1, 2]
     first = rows[0]

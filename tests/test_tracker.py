@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import f4_tracker
+from tests.fixtures import hand_worked_tracker
 from tradelens.operators import excursion as ops
 
 
@@ -15,7 +15,7 @@ def test_entries_are_utc_whatever_the_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        rows = {r["orderno"]: (r["entry_year"], r["entry_hour"]) for r in ops.order_entries(f4_tracker(spark)).collect()}
+        rows = {r["orderno"]: (r["entry_year"], r["entry_hour"]) for r in ops.order_entries(hand_worked_tracker(spark)).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert rows == {1: (2020, 23), 2: (2020, 23), 3: (2021, 9), 4: (2021, 10)}
@@ -23,7 +23,7 @@ def test_entries_are_utc_whatever_the_session_zone(spark):
 
 def test_excursions_and_grid(spark):
     grid = {
-        (r["orderno"], r["shift"]): (r["mfe"], r["mae"]) for r in ops.excursion_grid(f4_tracker(spark)).collect()
+        (r["orderno"], r["shift"]): (r["mfe"], r["mae"]) for r in ops.excursion_grid(hand_worked_tracker(spark)).collect()
     }
     assert len(grid) == 12
     assert grid[(1, 1)] == (2, 2) and grid[(1, 2)] == (2, -4) and grid[(1, 3)] == (6, -4)
@@ -33,7 +33,7 @@ def test_excursions_and_grid(spark):
 
 
 def test_edge_ratios_by_year(spark):
-    got = {(r["entry_year"], r["shift"]): r["edge_ratio"] for r in ops.edge_ratio(f4_tracker(spark), "year").collect()}
+    got = {(r["entry_year"], r["shift"]): r["edge_ratio"] for r in ops.edge_ratio(hand_worked_tracker(spark), "year").collect()}
     assert got[(2020, 1)] is None
     assert got[(2020, 2)] == pytest.approx(0.5)
     assert got[(2020, 3)] == pytest.approx(7 / 6)
@@ -43,7 +43,7 @@ def test_edge_ratios_by_year(spark):
 
 
 def test_matrix_lays_out_every_shift(spark):
-    rows = {(r["grouping"], r["entry_year"], r["entry_hour"]): r for r in ops.edge_ratio_matrix(f4_tracker(spark)).collect()}
+    rows = {(r["grouping"], r["entry_year"], r["entry_hour"]): r for r in ops.edge_ratio_matrix(hand_worked_tracker(spark)).collect()}
     y2020 = rows[("year", 2020, None)]
     assert y2020["n_orders"] == 2 and y2020["min_shift"] == 1
     assert y2020["ratios"][0] is None and y2020["ratios"][1] == pytest.approx(0.5)
@@ -52,7 +52,7 @@ def test_matrix_lays_out_every_shift(spark):
 
 
 def test_distribution_with_duplicates(spark):
-    got = {r["shift"]: r for r in ops.move_stats_all(f4_tracker(spark)).collect()}
+    got = {r["shift"]: r for r in ops.move_stats_all(hand_worked_tracker(spark)).collect()}
     s2 = got[2]
     assert s2["n"] == 4 and s2["mean"] == pytest.approx(0.75) and s2["std"] == pytest.approx(4.031129, abs=1e-6)
     assert (s2["min"], s2["p25"], s2["p50"], s2["p75"], s2["max"]) == (-4, -1.75, 1, 3.5, 5)

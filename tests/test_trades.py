@@ -5,23 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import f1_events
+from tests.fixtures import hand_worked_events
 from tradelens.operators import trades as ops
 
 
 @pytest.fixture(scope="module")
-def f1_trades(spark):
-    events = f1_events(spark)
+def worked_trades(spark):
+    events = hand_worked_events(spark)
     full = ops.full_trades(events)
     return {r["order_no"]: r for r in full.collect()}
 
 
-def test_one_row_per_order_and_modify_counts(f1_trades):
-    assert sorted(f1_trades) == [1, 2, 3, 4, 5, 6, 7]
-    assert {k: v["n_modify"] for k, v in f1_trades.items()} == {1: 0, 2: 2, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
+def test_one_row_per_order_and_modify_counts(worked_trades):
+    assert sorted(worked_trades) == [1, 2, 3, 4, 5, 6, 7]
+    assert {k: v["n_modify"] for k, v in worked_trades.items()} == {1: 0, 2: 2, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
 
 
-def test_outcome_pips_and_r(f1_trades):
+def test_outcome_pips_and_r(worked_trades):
     expected = {
         # order: filled, pips, risk, price_move, r_multiple, win
         1: (0, 0.0, 0.5, 0.0, 0.0, None),
@@ -33,7 +33,7 @@ def test_outcome_pips_and_r(f1_trades):
         7: (1, 0.0, 100.0, 0.0, 0.0, None),
     }
     for order, (filled, pips, risk, move, r, win) in expected.items():
-        row = f1_trades[order]
+        row = worked_trades[order]
         assert row["filled"] == filled
         assert row["pips"] == pytest.approx(pips)
         assert row["risk"] == pytest.approx(risk)
@@ -44,16 +44,16 @@ def test_outcome_pips_and_r(f1_trades):
         assert row["win"] == win
 
 
-def test_holding_and_carried_balance(f1_trades):
+def test_holding_and_carried_balance(worked_trades):
     hours = {1: 1, 2: 120, 3: 6.5, 4: 0.5, 5: 3, 6: 0, 7: 0}
     balance = {1: None, 2: 1005000, 3: 995000, 4: 995000, 5: 1007500, 6: 1007500, 7: 0}
     for order in hours:
-        assert f1_trades[order]["holding_s"] == hours[order] * 3600
-        assert f1_trades[order]["balance"] == balance[order]
+        assert worked_trades[order]["holding_s"] == hours[order] * 3600
+        assert worked_trades[order]["balance"] == balance[order]
 
 
 def test_holding_label_and_prefix_side(spark):
-    trades = ops.assemble_trades(f1_events(spark))
+    trades = ops.assemble_trades(hand_worked_events(spark))
     labels = {r["order_no"]: r["holding_label"] for r in ops.trade_holding(trades).collect()}
     assert labels[3] == "0D/6H/30M"
     assert labels[2] == "5D/0H/0M"
@@ -62,7 +62,7 @@ def test_holding_label_and_prefix_side(spark):
 
 
 def test_summaries_match_hand_worked_buckets(spark):
-    trades = ops.enrich_trades(ops.assemble_trades(f1_events(spark)))
+    trades = ops.enrich_trades(ops.assemble_trades(hand_worked_events(spark)))
     months = {r["close_month"]: r for r in ops.summary_by_month(trades).collect()}
     assert set(months) == {"2020-12", "2021-01", "2021-02"}
     jan = months["2021-01"]
@@ -98,8 +98,8 @@ def test_wins_losses_filled_orders_law(spark, small_root):
 
 
 def test_result_does_not_depend_on_partitioning_or_other_runs(spark):
-    one = f1_events(spark, run_id="a")
-    other = f1_events(spark, run_id="b").withColumn("profit", F.col("profit") * 3)
+    one = hand_worked_events(spark, run_id="a")
+    other = hand_worked_events(spark, run_id="b").withColumn("profit", F.col("profit") * 3)
     mixed = one.unionByName(other).repartition(7)
     alone = sorted(tuple(r) for r in ops.full_trades(one).collect())
     together = sorted(tuple(r) for r in ops.full_trades(mixed).where(F.col("run_id") == "a").collect())
@@ -109,7 +109,7 @@ def test_result_does_not_depend_on_partitioning_or_other_runs(spark):
 def test_blocked_scans_cross_block_boundaries(spark, monkeypatch):
     monkeypatch.setattr(ops, "ORDER_BLOCK", 2)
     monkeypatch.setattr(ops, "SEQ_BLOCK", 3)
-    events = f1_events(spark)
+    events = hand_worked_events(spark)
     full = {r["order_no"]: r["balance"] for r in ops.full_trades(events).collect()}
     assert full == {1: None, 2: 1005000, 3: 995000, 4: 995000, 5: 1007500, 6: 1007500, 7: 0}
     dd = ops.equity_drawdown(events).first()
@@ -119,13 +119,13 @@ def test_blocked_scans_cross_block_boundaries(spark, monkeypatch):
 
 
 def test_streaks_skip_undecided_trades(spark):
-    trades = ops.assemble_trades(f1_events(spark)).select("*", ops.win_flag().alias("win"))
+    trades = ops.assemble_trades(hand_worked_events(spark)).select("*", ops.win_flag().alias("win"))
     row = ops.trade_streaks(trades).first()
     assert (row["max_win_streak"], row["max_loss_streak"]) == (2, 1)
 
 
 def test_quarantine_flags_odd_rows(spark):
-    events = f1_events(spark).unionByName(
+    events = hand_worked_events(spark).unionByName(
         spark.createDataFrame(
             # made-up odd rows: zero lots, an unknown type and a half-filled close
             [("r1", 17, None, "bogus", 8, 0.0, 1.0, 0.0, 0.0, 5.0, None, None)],
