@@ -470,3 +470,20 @@ def tracker_quarantine(tracker: DataFrame) -> DataFrame:
         *ORDER_KEYS, "shift", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"),
         F.col("n_rows").cast("bigint").alias("n_rows"), "n_values",
     )
+
+
+def edge_ratio_peak(tracker: DataFrame) -> DataFrame:
+    """Per run and entry-hour cohort: the shift where the edge ratio peaks, and the ratio there.
+
+    Ties go to the earliest shift, the natural exit when holding longer gains
+    nothing. Cohorts whose ratio is never defined give no row.
+    """
+    ratios = edge_ratio(tracker, "hour").where(F.col("edge_ratio").isNotNull())
+    best = ratios.groupBy("path", "entry_hour").agg(
+        F.max(F.struct(F.col("edge_ratio"), (-F.col("shift")).alias("neg_shift"))).alias("best"),
+        F.count(F.lit(1)).alias("n_shifts"),
+    )
+    return best.select(
+        "path", "entry_hour", (-F.col("best.neg_shift")).cast("int").alias("peak_shift"),
+        F.col("best.edge_ratio").alias("peak_ratio"), "n_shifts",
+    )

@@ -434,3 +434,22 @@ def event_quarantine(events: DataFrame) -> DataFrame:
     return flagged.select(
         "run_id", "seq", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"), "order_no", "n_copies"
     )
+
+
+def monthly_profit_factor(trades: DataFrame) -> DataFrame:
+    """Gross profit, gross loss, profit factor and expectancy per run and close month.
+
+    ``trades`` needs the columns of ``enrich_trades``. Deleted orders carry no
+    profit and count as neither. Profit factor is gross profit over the size of
+    the gross loss (NULL without losses); expectancy is the mean profit of the
+    decided trades (NULL without any).
+    """
+    gross_profit = F.coalesce(F.sum(F.when(F.col("profit") > 0, F.col("profit"))), F.lit(0.0))
+    gross_loss = F.coalesce(F.sum(F.when(F.col("profit") < 0, F.col("profit"))), F.lit(0.0))
+    return trades.groupBy("run_id", "close_month").agg(
+        F.count_if(F.col("win").isNotNull()).alias("n_decided"),
+        gross_profit.alias("gross_profit"),
+        gross_loss.alias("gross_loss"),
+        F.try_divide(gross_profit, -gross_loss).alias("profit_factor"),
+        F.avg(F.when(F.col("win").isNotNull(), F.col("profit"))).alias("expectancy"),
+    )

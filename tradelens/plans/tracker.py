@@ -125,3 +125,7 @@ def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) ->
     write_table(ops.distribution(rows, ["path", "entry_year", "shift"]), f"{out}/move_stats_by_year", partition_by=["path"])
     write_table(ops.distribution(rows, ["path", "entry_hour", "shift"]), f"{out}/move_stats_by_hour", partition_by=["path"])
     return edge_long.join(rows.select("path").distinct(), "path", "left_semi")
+
+
+def edge_ratio_peak(spark: SparkSession, root: str) -> DataFrame:
+    return ops.edge_ratio_peak(_log(spark, root))

@@ -131,3 +131,7 @@ def events_trades_job(spark: SparkSession, root: str, out: str | None = None) ->
     for bucket in ("year", "month"):
         write_table(ops.summarise(written, bucket), f"{out}/summary_{bucket}", partition_by=["run_id"])
     return written
+
+
+def monthly_profit_factor(spark: SparkSession, root: str) -> DataFrame:
+    return ops.monthly_profit_factor(_enriched(spark, root))
