@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
+from tradelens.session import ensure_checkpoint_dir
+
 
 def write_table(
     df: DataFrame,
@@ -69,6 +71,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     rather than once for the action and again for the checkpoint files; the
     cache is released as soon as the reliable copy exists.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
