@@ -194,11 +194,16 @@ def edge_ratio_all(tracker: DataFrame) -> DataFrame:
 
 
 def edge_ratio_matrix(tracker: DataFrame) -> DataFrame:
-    """One row per observed cohort: order count, the run's first shift, and ratios for every shift."""
-    log = clustered(tracker)
-    entries = order_entries(log)
-    domain = log.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
-    return matrix_from(edge_ratio_all(tracker), cohort_sizes(entries), domain)
+    """One row per observed cohort: order count, the run's first shift, and ratios for every shift.
+
+    Ratios, cohort sizes and each run's shift range all come from the same
+    excursion rows (every logged step of every order, already clustered by
+    order), so the log is shuffled once.
+    """
+    exc = excursions_with_entries(tracker)
+    entries = exc.select(*ORDER_KEYS, "entry_year", "entry_hour").distinct()
+    domain = exc.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
+    return matrix_from(edge_ratio_all_from(exc), cohort_sizes(entries), domain)
 
 
 def matrix_from(edge_long: DataFrame, sizes: DataFrame, domain: DataFrame) -> DataFrame:
