@@ -120,3 +120,19 @@ def test_top_sets_and_walk_forward_are_consistent(spark, mid_root):
     assert top.groupBy("ea", "symbol", "timeframe").agg(F.max("rank").alias("m")).where(F.col("m") > 10).count() == 0
     wf = plans.walk_forward_oos(spark, mid_root)
     assert wf.where((F.col("oos_passes") == 0) != F.col("oos_profit").isNull()).count() == 0
+
+
+def test_set_files_from_disk(spark, scratch):
+    import os
+
+    from tradelens.sources.files import read_param_files
+
+    # A made-up parameter file with carriage returns, as the tester writes it.
+    path = os.path.join(scratch, "presets", "Demo.set")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", newline="") as fh:
+        fh.write("Fast=5\r\nFast,F=1\r\nTF=15\r\nSlow,F=1\r\n")
+    rows = read_param_files(spark, os.path.join(scratch, "presets", "*.set"))
+    assert [r["line_no"] for r in rows.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    got = {(r["ea"], r["param"]): r["position"] for r in ops.swept_params(rows).collect()}
+    assert got == {("Demo", "Fast"): 2, ("Demo", "Slow"): 4}

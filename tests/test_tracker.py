@@ -153,3 +153,19 @@ def test_tstat_and_quarantine_rules(spark):
     m, s = 11 / 5, math.sqrt(sum((x - 11 / 5) ** 2 for x in (1, 1, 3, 2, 4)) / 4)
     assert t[1]["t"] == pytest.approx(m / (s / math.sqrt(5)))
     assert t[2]["n"] == 0 and t[2]["t"] is None
+
+
+def test_tracker_csv_and_zones(spark, scratch):
+    import os
+
+    from tradelens.sources.files import read_tracker_csv
+
+    folder = os.path.join(scratch, "VLD_X")
+    os.makedirs(folder)
+    # A made-up tracker log: header-less, one unparsable pl.
+    with open(os.path.join(folder, "TRACK-USDJPY-H1.csv"), "w") as fh:
+        fh.write("1,1,1609455600,2.5\n1,2,1609459200,bad\n")
+    rows = read_tracker_csv(spark, os.path.join(folder, "*.csv")).orderBy("shift").collect()
+    assert rows[0]["path"].endswith("/VLD_X/TRACK-USDJPY-H1.csv") and rows[0]["pl"] == 2.5 and rows[1]["pl"] is None
+    tokyo = ops.scan_tracker(read_tracker_csv(spark, os.path.join(folder, "*.csv")), tz="Asia/Tokyo").first()
+    assert tokyo["ts"].hour == 8 and tokyo["ts"].day == 1

@@ -35,9 +35,15 @@ def clustered(tracker: DataFrame) -> DataFrame:
     return tracker.repartition(*ORDER_KEYS)
 
 
-def scan_tracker(tracker: DataFrame) -> DataFrame:
-    """Typed log with epoch seconds turned into the UTC wall-clock time."""
-    return tracker.select("path", "orderno", "shift", epoch_to_utc(F.col("time")).alias("ts"), "pl")
+def scan_tracker(tracker: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Typed log with epoch seconds turned into wall-clock time in ``tz`` (UTC by default).
+
+    The conversion never depends on the session or host time zone.
+    """
+    ts = epoch_to_utc(F.col("time"))
+    if tz != "UTC":
+        ts = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
+    return tracker.select("path", "orderno", "shift", ts.alias("ts"), "pl")
 
 
 def order_entries(tracker: DataFrame) -> DataFrame:
