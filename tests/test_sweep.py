@@ -136,3 +136,17 @@ def test_set_files_from_disk(spark, scratch):
     assert [r["line_no"] for r in rows.orderBy("line_no").collect()] == [1, 2, 3, 4]
     got = {(r["ea"], r["param"]): r["position"] for r in ops.swept_params(rows).collect()}
     assert got == {("Demo", "Fast"): 2, ("Demo", "Slow"): 4}
+
+
+def test_csv_sink_writes_nested_columns_as_json(spark, scratch):
+    import os
+
+    from tradelens.sources.sinks import write_table
+
+    df = spark.createDataFrame(
+        [("ea", [("Fast", 5.0)], 1.5)], "ea string, params array<struct<name:string,value:double>>, profit double"
+    )
+    out = os.path.join(scratch, "summary")
+    write_table(df, out, partition_by=["ea"], fmt="csv")
+    row = spark.read.option("header", "true").csv(out).first()
+    assert row["params"] == '[{"name":"Fast","value":5.0}]' and row["ea"] == "ea"

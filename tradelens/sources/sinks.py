@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 from pyspark.storagelevel import StorageLevel
 
 from tradelens.session import ensure_checkpoint_dir
@@ -26,8 +27,18 @@ def write_table(
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions present in ``df``."""
+    """Write ``df`` to ``path``, replacing only the partitions present in ``df``.
+
+    ``fmt`` is ``parquet`` (default) or ``csv``; CSV has no nested types, so
+    array, map and struct columns are written as JSON text there.
+    """
     out = df
+    if fmt == "csv":
+        nested = (ArrayType, MapType, StructType)
+        out = out.select(*[
+            F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
+            for f in out.schema.fields
+        ])
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     if sort_by:
