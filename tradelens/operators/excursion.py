@@ -56,17 +56,26 @@ def order_entries(tracker: DataFrame) -> DataFrame:
     )
 
 
-def tracker_domain(tracker: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per run: distinct entry years and hours, shift range, order and row counts."""
-    per_run = tracker.groupBy("path").agg(
-        F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"), F.count(F.lit(1)).alias("n_rows")
-    )
-    cohorts = entries.groupBy("path").agg(
-        F.sort_array(F.collect_set("entry_year")).alias("years"),
-        F.sort_array(F.collect_set("entry_hour")).alias("hours"),
+def tracker_domain(tracker: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Per run: distinct entry years and hours, shift range, order and row counts.
+
+    One per-order aggregate (entry time, shift range, row count) feeds every
+    column, so the log is shuffled once by order and then only one row per
+    order moves to the per-run aggregate. ``entries`` is accepted for callers
+    that already have them and is not needed.
+    """
+    per_order = clustered(tracker).groupBy(*ORDER_KEYS).agg(
+        F.min("time").alias("t0"), F.min("shift").alias("lo"), F.max("shift").alias("hi"),
+        F.count(F.lit(1)).alias("rows"),
+    ).withColumn("entry_ts", epoch_to_utc(F.col("t0")))
+    return per_order.groupBy("path").agg(
+        F.sort_array(F.collect_set(F.year("entry_ts"))).alias("years"),
+        F.sort_array(F.collect_set(F.hour("entry_ts"))).alias("hours"),
+        F.min("lo").alias("min_shift"),
+        F.max("hi").alias("max_shift"),
         F.count(F.lit(1)).alias("n_orders"),
+        F.sum("rows").alias("n_rows"),
     )
-    return cohorts.join(per_run, "path").select("path", "years", "hours", "min_shift", "max_shift", "n_orders", "n_rows")
 
 
 def step_extremes(tracker: DataFrame) -> DataFrame:

@@ -194,36 +194,49 @@ def trade_calendar(trades: DataFrame) -> DataFrame:
     return trades.select("run_id", "order_no", *calendar_columns())
 
 
-def balance_ffill(trades: DataFrame) -> DataFrame:
-    """Balance after each trade; a deleted order takes the balance of the nearest lower filled order.
+def with_carried_balance(trades: DataFrame) -> DataFrame:
+    """``trades`` with ``balance`` replaced by the carried balance (see ``balance_ffill``).
 
     A blocked forward fill over order numbers: blocks of ``ORDER_BLOCK``
     consecutive order numbers are filled inside one task, and the last filled
     balance of each earlier block is carried in from a per-block summary, which
-    is small (one row per block). Both the fill and the summary come from one
-    window partitioning by (run, block), so the trades are shuffled once; a run
-    of any size is never one task.
+    is small (one row per block). The fill and the summary come from one
+    window partitioning by (run, block) that carries every trade column, so
+    the trades are shuffled once and only the small carry table is joined; a
+    run of any size is never one task.
     """
-    base = trades.select(
-        "run_id", "order_no",
-        F.when(filled_flag() == 1, F.col("balance")).alias("kept"),
-        F.floor(F.col("order_no") / ORDER_BLOCK).alias("block"),
-    )
-    in_block = Window.partitionBy("run_id", "block").orderBy("order_no")
+    kept = F.when(filled_flag() == 1, F.col("balance"))
+    base = trades.select("*", kept.alias("_kept"), F.floor(F.col("order_no") / ORDER_BLOCK).alias("_block"))
+    in_block = Window.partitionBy("run_id", "_block").orderBy("order_no")
     local = base.select(
-        "run_id", "order_no", "block",
-        F.last("kept", ignorenulls=True).over(
+        "*",
+        F.last("_kept", ignorenulls=True).over(
             in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ).alias("local_fill"),
-        F.last("kept", ignorenulls=True).over(
+        ).alias("_local_fill"),
+        F.last("_kept", ignorenulls=True).over(
             in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ).alias("block_last"),
+        ).alias("_block_last"),
     )
-    blocks = local.groupBy("run_id", "block").agg(F.first("block_last").alias("block_last"))
-    before = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("run_id", "block", F.last("block_last", ignorenulls=True).over(before).alias("carry_in"))
-    return local.join(carry, ["run_id", "block"], "left").select(
-        "run_id", "order_no", F.coalesce("local_fill", "carry_in").alias("balance")
+    blocks = local.groupBy("run_id", "_block").agg(F.first("_block_last").alias("_block_last"))
+    before = Window.partitionBy("run_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(
+        "run_id", "_block", F.last("_block_last", ignorenulls=True).over(before).alias("_carry_in")
+    )
+    filled = local.join(carry, ["run_id", "_block"], "left")
+    return filled.select(*[
+        F.coalesce("_local_fill", "_carry_in").alias("balance") if c == "balance" else F.col(c)
+        for c in trades.columns
+    ])
+
+
+def balance_ffill(trades: DataFrame) -> DataFrame:
+    """Balance after each trade; a deleted order takes the balance of the nearest lower filled order.
+
+    Ordering is by order number within a run; it is NULL when no lower filled
+    order exists.
+    """
+    return with_carried_balance(trades.select("run_id", "order_no", "close_type", "balance")).select(
+        "run_id", "order_no", "balance"
     )
 
 
@@ -250,12 +263,7 @@ FULL_TRADE_COLUMNS = TRADE_COLUMNS + [
 def full_trades(events: DataFrame, pip_value: float = PIP_VALUE_PER_LOT, side: str = "exact") -> DataFrame:
     """The complete trade table: assembled trades, every derived column, and the carried balance."""
     trades = enrich_trades(assemble_trades(events), pip_value, side)
-    filled_balance = balance_ffill(trades)
-    return (
-        trades.drop("balance")
-        .join(filled_balance, ["run_id", "order_no"])
-        .select(*FULL_TRADE_COLUMNS)
-    )
+    return with_carried_balance(trades).select(*FULL_TRADE_COLUMNS)
 
 
 MEASURE_COLUMNS = [

@@ -27,8 +27,7 @@ def order_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracker_domain(spark: SparkSession, root: str) -> DataFrame:
-    log = ops.clustered(_log(spark, root))
-    return ops.tracker_domain(log, ops.order_entries(log))
+    return ops.tracker_domain(_log(spark, root))
 
 
 def excursions(spark: SparkSession, root: str) -> DataFrame:
