@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 
@@ -131,3 +132,33 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[data] * _power(_BASE, n), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, n + 1)[starts])
+
+
+def lowest(h: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values, as many as there are full windows."""
+    have = 1
+    while have < width and len(h):
+        step = min(have, width - have)
+        h = np.minimum(h[:-step], h[step:]) if len(h) > step else h[:0]
+        have += step
+    return h
+
+
+def list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column in a row, and the row that each belongs to; a null list is empty."""
+    sizes = np.array([0 if n is None else n for n in pc.list_value_length(column).to_pylist()], dtype=np.int64)
+    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), sizes)
+
+
+def found(rows: np.ndarray, values: np.ndarray, among_rows: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values stand among the values given for the same row."""
+    key = lambda row, value: value.view(np.uint64) ^ mixed(row.astype(np.uint64))
+    return np.isin(key(rows, values), key(among_rows, among))
+
+
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one of the spans."""
+    depth = np.zeros(size + 1, dtype=np.int64)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, ends, -1)
+    return np.cumsum(depth[:-1]) > 0
