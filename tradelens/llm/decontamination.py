@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import corpus_table
+from tradelens.llm.tables import ARRAY_PARTS, array_parts, array_sum, corpus_table
 from tradelens.llm.text import Words, blocks
 
 FEATURE_BITS = 14
@@ -86,17 +86,7 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen += np.bincount(flat, minlength=len(seen))
         passages += len(features)
     if passages:
-        rows = np.concatenate([sketch, seen[None], np.full((1, len(seen)), passages)])[:, :-1].T.astype(np.float32)
-        part = len(rows) // 64
-        yield pa.record_batch({"part": pa.array(range(64)), "rows": pa.array([rows[i * part : (i + 1) * part].tobytes() for i in range(64)])})
-
-
-def _summed(group: pa.Table) -> pa.Table:
-    total = np.zeros(0)
-    for rows in group.column("rows"):
-        values = np.frombuffer(rows.as_buffer(), np.float32)
-        total = values.astype(np.float64) if not total.size else total + values
-    return pa.table({"part": group.column("part")[:1], "rows": pa.array([total.tobytes()])})
+        yield array_parts(np.concatenate([sketch, seen[None], np.full((1, len(seen)), passages)])[:, :-1].T)
 
 
 def fit_space(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +96,10 @@ def fit_space(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     word counts by themselves and T a random matrix, S T is gathered, and its Nystroem
     form yields the leading singular vectors. The result has a fixed size.
     """
-    parts = docs.select("text").mapInArrow(_sketched, "part long, rows binary")
-    summed = parts.groupBy("part").applyInArrow(_summed, "part long, rows binary").orderBy("part").collect()
-    if not summed:
+    rows = array_sum(docs.select("text").mapInArrow(_sketched, ARRAY_PARTS))
+    if rows is None:
         return np.zeros_like(_TEST), np.zeros(len(_TEST))
-    rows = np.concatenate([np.frombuffer(r["rows"]).reshape(-1, RANK + 2) for r in summed])
+    rows = rows.reshape(-1, RANK + 2)
     return latent_space(rows[:, :RANK], rows[:, RANK], rows[0, RANK + 1])
 
 

@@ -62,7 +62,9 @@ def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         windows = Windows(block)
+        known = block.rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
         chosen = windows.with_shared_seed(block.rows.column("lone"))
+        chosen = chosen[known[windows.doc[chosen]]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(windows.fingerprints(chosen)), pa.array(windows.second_fingerprints(chosen)),
              block.rows.column("doc_id").take(pa.array(windows.doc[chosen]))], ["print", "second", "doc_id"])
@@ -102,7 +104,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     seeds = known.mapInArrow(_seeds, "seed long, doc_id long").groupBy("seed").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last"))
     lone = seeds.where("home = last").groupBy("home").agg(F.collect_list("seed").alias("lone"))
     read = texts.join(lone, F.col("doc_id") == F.col("home"), "left").select("doc_id", "text", "lone")
-    prints = read.where("doc_id is not null").mapInArrow(_candidates, "print long, second int, doc_id long")
+    prints = read.mapInArrow(_candidates, "print long, second int, doc_id long")
     firsts = prints.groupBy("print", "second").agg(F.min("doc_id").alias("first_doc"))
     firsts = firsts.groupBy("first_doc").agg(F.collect_list("print").alias("firsts"))
     return read.join(firsts, F.col("doc_id") == F.col("first_doc"), "left").select("doc_id", "text", "lone", "firsts").mapInArrow(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.session import ensure_checkpoint_dir
@@ -21,3 +23,25 @@ def settled(df: DataFrame, *keys: str) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.repartition(*keys).checkpoint()
+
+
+ARRAY_PARTS = "part long, numbers binary"
+
+
+def array_parts(numbers: np.ndarray, parts: int = 64) -> pa.RecordBatch:
+    """An array of a size divisible by ``parts``, as rows that ``array_sum`` adds up across tasks."""
+    pieces = numbers.astype(np.float32).reshape(parts, -1)
+    return pa.record_batch({"part": pa.array(range(parts)), "numbers": pa.array([piece.tobytes() for piece in pieces])})
+
+
+def _added(group: pa.Table) -> pa.Table:
+    total = np.zeros(1)
+    for numbers in group.column("numbers"):
+        total = total + np.frombuffer(numbers.as_buffer(), np.float32)
+    return pa.table({"part": group.column("part")[:1], "numbers": pa.array([total.tobytes()])})
+
+
+def array_sum(rows: DataFrame) -> np.ndarray | None:
+    """The sum of the arrays of all tasks, flat; its size does not depend on the input. None without any."""
+    summed = rows.groupBy("part").applyInArrow(_added, ARRAY_PARTS).orderBy("part").collect()
+    return np.concatenate([np.frombuffer(row["numbers"]) for row in summed]) if summed else None
