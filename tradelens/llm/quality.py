@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import corpus_table
+from tradelens.llm.tables import corpus_table, drawn
 from tradelens.llm.text import LOWER, Block, Words, blocks, runs, span_hashes
 
 BITS = 20
@@ -98,9 +98,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
     so reruns agree. Only its identifiers pass through the driver; one task learns
     from its texts. Without labels every text scores one half.
     """
-    drawn = labels.where("label is not null and doc_id is not null").select("doc_id", "label")
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label")
+    labelled = labels.where("label is not null and doc_id is not null").select("doc_id", "label")
+    chosen = drawn(labelled, max_rows, "doc_id", "label")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
     model = sample.repartition(1).sortWithinPartitions("doc_id", "label").mapInArrow(_fit, "bias double, weights binary").first()
     if model is None:
         return 0.0, np.zeros(1 << BITS, np.float32)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.session import ensure_checkpoint_dir
 from tradelens.sources.tables import table_path
@@ -25,6 +26,15 @@ def settled(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(*keys).checkpoint()
 
 
+def drawn(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """A sample of at most ``limit`` rows by a hash of their keys, the same in every run.
+
+    Only about twice as many rows take part in the final order, however large the table.
+    """
+    share = max(1, rows.count() // (2 * limit))
+    return rows.where(F.pmod(F.xxhash64(*keys), F.lit(share)) == 0).orderBy(F.xxhash64(F.lit(1), *keys), *keys).limit(limit)
+
+
 ARRAY_PARTS = "part long, numbers binary"
 
 
