@@ -2,7 +2,7 @@
 
 Every window of a hundred bytes has a seed: the short byte run inside it with the smallest
 hash. Equal windows have equal seeds, so a seed that is chosen only once in the corpus rules
-out its windows. Of the rest, consecutive windows with one seed form a segment. Equal
+out its windows. Documents that equal an earlier one as a whole take no part in this. Of the rest, consecutive windows with one seed form a segment. Equal
 segments are joined first, and the different ones that share a seed meet in one task. There
 a suffix array brings equal windows together, and each window's first place is sent back to
 its document. What no message names is a repeat.
@@ -54,29 +54,39 @@ class Windows:
         self.start = np.flatnonzero(inside)
         self.doc = np.repeat(np.arange(len(block)), sizes)[self.start]
         self.seed = lows[self.start]
-        # A run of bytes is a seed if the largest of the minima over the windows around it is its own hash.
-        around = np.concatenate([np.zeros(SPAN - 1, np.uint64), np.where(inside, lows, np.uint64(0)), np.zeros(SPAN - 1, np.uint64)])
-        self.seed_at = np.flatnonzero(~lowest(~around, SPAN)[: len(grams)] == grams) if len(lows) else self.start
-        self.grams = grams
+        self.grams, self.lows, self.inside = grams, lows, inside
+
+    def seeds(self) -> np.ndarray:
+        """First bytes of all seeds: runs that equal the largest of the minima over the windows around them."""
+        if not len(self.lows):
+            return self.start
+        edge = np.zeros(SPAN - 1, np.uint64)
+        around = np.concatenate([edge, np.where(self.inside, self.lows, np.uint64(0)), edge])
+        return np.flatnonzero(~lowest(~around, SPAN)[: len(self.grams)] == self.grams)
+
+
+def _originals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that no earlier document equals; only they can hold a first window."""
+    return (batch.filter(batch.column("original").is_valid()) for batch in batches)
 
 
 def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(_originals(batches)):
         windows = Windows(block)
-        doc = np.searchsorted(block.offsets, windows.seed_at, side="right") - 1
+        seeds = windows.seeds()
+        doc = np.searchsorted(block.offsets, seeds, side="right") - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(signed(windows.grams[windows.seed_at])), block.rows.column("doc_id").take(pa.array(doc))], ["seed", "doc_id"])
+            [pa.array(signed(windows.grams[seeds])), block.rows.column("doc_id").take(pa.array(doc))], ["seed", "doc_id"])
 
 
 def _open_windows(windows: Windows) -> np.ndarray:
-    """Windows whose seed is chosen elsewhere, too, in texts that have an identifier."""
+    """Windows whose seed is chosen elsewhere, too."""
     values, rows = list_values(windows.block.rows.column("lone"))
-    known = windows.block.rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-    return np.flatnonzero(~found(windows.doc, signed(windows.seed), rows, values) & known[windows.doc])
+    return np.flatnonzero(~found(windows.doc, signed(windows.seed), rows, values))
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(_originals(batches)):
         windows = Windows(block)
         chosen = _open_windows(windows)
         start, seed, doc = windows.start[chosen], windows.seed[chosen], windows.doc[chosen]
@@ -192,7 +202,9 @@ def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         windows = Windows(block)
         again = np.zeros(len(block.data), dtype=bool)
-        again[windows.start[_open_windows(windows)]] = True
+        known = block.rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        chosen = _open_windows(windows)  # all windows of a copy: it has no list of lone seeds
+        again[windows.start[chosen[known[windows.doc[chosen]]]]] = True
         data, offsets = block.data, block.offsets.tolist()
         removed, spans, digests, kept = [], [], [], []
         for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
@@ -222,10 +234,12 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     Identifiers are unique; of rows that share one, equal texts stay whole.
     """
     texts = docs.select("doc_id", "text")
-    seeds = texts.where("doc_id is not null").mapInArrow(_seeds, "seed long, doc_id long")
+    originals = texts.where("doc_id is not null").groupBy(F.sha2(F.col("text").cast("binary"), 256)).agg(F.min("doc_id").alias("original"))
+    texts = texts.join(originals, F.col("doc_id") == F.col("original"), "left").select("doc_id", "text", "original")
+    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long")
     lone = seeds.groupBy("seed").agg(F.min("doc_id").alias("home"), F.count(F.lit(1)).alias("times")).where("times = 1")
     lone = lone.groupBy("home").agg(F.collect_list("seed").alias("lone"))
-    read = texts.join(lone, F.col("doc_id") == F.col("home"), "left").select("doc_id", "text", "lone")
+    read = texts.join(lone, F.col("doc_id") == F.col("home"), "left").select("doc_id", "text", "original", "lone")
     segments = read.mapInArrow(_segments, "seed long, bytes binary, doc_id long, start long")
     segments = segments.groupBy("seed", "bytes").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("seed", "bytes", "at.*")
     placed = segments.repartition("seed").sortWithinPartitions("seed", "doc_id", "start").mapInArrow(_placed, "doc_id long, start long, length long")
