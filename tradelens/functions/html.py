@@ -7,25 +7,35 @@ entities are unescaped.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIRST_CELL_ATTRS = r"""(?is)<td\b((?:[^>"']|"[^"]*"|'[^']*')*)>"""
 TITLE_ATTR = r"""(?is)(?:^|\s)title\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
-# Named character entities unescaped in cell text; '&amp;' is replaced last so
-# that '&amp;lt;' becomes the text '&lt;'.
-NAMED_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
+# A character reference without its ampersand, and the text behind it.
+REFERENCE = r"(?s)^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);(.*)$"
 
 
 def unescape(text: Column) -> Column:
-    out = text
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Replace named, decimal and hexadecimal character references; unknown ones stay as written."""
+    names = {**name2codepoint, "apos": 39, "nbsp": 32}
+    known = F.create_map(*[F.lit(x) for name, code in names.items() for x in (name, chr(code))])
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, REFERENCE, 1)
+        digits = F.when(name.rlike("^#[xX]"), F.upper(F.substring(name, F.lit(3), F.lit(6)))).when(
+            name.startswith("#"), F.conv(F.substring(name, F.lit(2), F.lit(7)), 10, 16))
+        valid = (F.conv(digits, 16, 10).cast("long") <= 0x10FFFF) & (F.conv(digits, 16, 10).cast("long") > 0)
+        numbered = F.when(valid, F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32"))
+        char = F.coalesce(F.try_element_at(known, name), numbered)
+        return F.coalesce(F.concat(char, F.regexp_extract(part, REFERENCE, 2)), F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    rest = F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), decoded)
+    return F.when(F.contains(text, F.lit("&")), F.concat(F.get(parts, 0), F.array_join(rest, ""))).otherwise(text)
 
 
 def strip_space(text: Column) -> Column:

@@ -391,26 +391,15 @@ def approx_move_quantiles(tracker: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def approx_distinct_orders(tracker: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct orders per run and UTC hour of the rows: a HyperLogLog estimate, exact for small groups.
+def approx_distinct_orders(tracker: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Distinct orders per run and UTC hour of the rows, from a mergeable sketch.
 
-    The sketch needs no shuffle of distinct keys. Groups the sketch puts below
-    ``exact_below`` are recounted exactly, which only moves the rows of those
-    small groups.
+    The sketch keeps small sets as they are, so their counts are exact, and needs no
+    shuffle of distinct keys.
     """
-    rows = tracker.select("path", "orderno", F.hour(epoch_to_utc(F.col("time"))).alias("hour"))
-    est = rows.groupBy("path", "hour").agg(
+    return tracker.groupBy("path", F.hour(epoch_to_utc(F.col("time"))).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("orderno", rsd).alias("approx"),
-    )
-    small = est.where(F.col("approx") < exact_below).select("path", "hour")
-    exact = (
-        rows.join(small, ["path", "hour"], "left_semi")
-        .groupBy("path", "hour").agg(F.count_distinct("orderno").alias("exact"))
-    )
-    return est.join(exact, ["path", "hour"], "left").select(
-        "path", F.col("hour").cast("int").alias("hour"), "n_rows",
-        F.coalesce("exact", "approx").cast("bigint").alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("orderno", F.lit(log2_buckets))).alias("approx_orders"),
     )
 
 

@@ -211,7 +211,8 @@ def report_checks(grid: DataFrame) -> DataFrame:
     row_ok = F.when(
         F.col("kind") == "backtest", F.forall(rows, lambda r: event_row_ok(r.getField("cells")))
     ).when(F.col("kind") == "optimization", F.forall(rows, pass_row_ok)).otherwise(F.lit(True))
-    return grid.select("path", "kind", (F.size(rows) > 0).alias("has_rows"), row_ok.alias("rows_ok"))
+    return grid.select("path", "kind", (F.size(rows) > 0).alias("has_rows"), row_ok.alias("rows_ok"),
+                       F.exists("grid", lambda t: F.size(t) > 0).alias("has_tables"))
 
 
 def report_order_events(grid: DataFrame) -> DataFrame:
@@ -254,7 +255,7 @@ def run_reconcile(headline: DataFrame, events: DataFrame, kept_paths: DataFrame)
     rebuilt = events.where(F.col("profit").isNotNull()).groupBy("run_id").agg(
         F.count_distinct("order_no").alias("rebuilt_trades"), F.sum("profit").alias("rebuilt_net_profit")
     )
-    head = headline.join(kept_paths, "path", "left_semi").select(
+    head = kept_paths.select("path").distinct().join(headline, "path", "left").select(
         "path", F.col("total_trades").alias("header_trades"), F.col("net_profit").alias("header_net_profit")
     )
     joined = head.join(rebuilt, head["path"] == rebuilt["run_id"], "left")
@@ -274,16 +275,16 @@ def usable_reports(files: DataFrame, grid: DataFrame, passes: DataFrame) -> Data
     """Whether each report is used whole or rejected, with the first reason that applies.
 
     Report files: ``empty`` (length 0), ``truncated`` (not a complete HTML
-    document), ``no_rows`` (no detail or pass row) or ``bad_row`` (some row
+    document, or without any table row), ``no_rows`` (no detail or pass row) or ``bad_row`` (some row
     does not parse). Extracted passes: ``bad_row`` when any pass of the report
     lacks its parameter text or a metric. One bad row rejects the whole report.
     """
-    checks = report_checks(grid).select("path", "has_rows", "rows_ok")
+    checks = report_checks(grid).select("path", "has_rows", "rows_ok", "has_tables")
     from_files = files.select("path", "length").join(checks, "path", "left").select(
         "path",
         F.lit("report_files").alias("source"),
         F.when(F.col("length") == 0, F.lit("empty"))
-        .when(F.col("has_rows").isNull(), F.lit("truncated"))
+        .when(~F.coalesce("has_tables", F.lit(False)), F.lit("truncated"))
         .when(~F.col("has_rows"), F.lit("no_rows"))
         .when(~F.col("rows_ok"), F.lit("bad_row")).alias("reason"),
     )

@@ -64,16 +64,21 @@ def expand_params(passes: DataFrame) -> DataFrame:
     """One row per pass and parameter name with its text value; passes naming a parameter twice give none."""
     pairs = param_pairs(F.col("params_text"))
     return (
-        distinct_passes(passes).select(*PASS_KEYS, pairs.alias("pairs"))
+        distinct_passes(passes.select(*PASS_KEYS, "params_text")).select(*PASS_KEYS, pairs.alias("pairs"))
         .where(F.col("pairs").isNotNull() & has_unique_names(F.col("pairs")))
         .select(*PASS_KEYS, F.inline("pairs"))
     )
 
 
 def union_passes(extracted: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Passes of both sources aligned by name, each (report_path, pass_no) once per source."""
+    """Passes of both sources aligned by name, each (report_path, pass_no) once per source.
+
+    Extracted passes repeat only as exact copies. A report may list one number with
+    different values; then the smallest row counts.
+    """
     a = distinct_passes(extracted.select(*PASS_COLUMNS)).withColumn("source", F.lit("opt_passes"))
-    b = distinct_passes(parsed.select(*PASS_COLUMNS)).withColumn("source", F.lit("report_files"))
+    rest = [c for c in PASS_COLUMNS if c not in PASS_KEYS]
+    b = parsed.groupBy(*PASS_KEYS).agg(F.min(F.struct(*rest)).alias("row")).select(*PASS_KEYS, "row.*").select(*PASS_COLUMNS).withColumn("source", F.lit("report_files"))
     return a.unionByName(b, allowMissingColumns=True)
 
 

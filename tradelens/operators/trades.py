@@ -37,16 +37,18 @@ TRADE_COLUMNS = [
 ]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Events clustered by order, each ``(run_id, seq)`` once.
+EVENT_COLUMNS = ["ts", "event_type", "lots", "price", "sl", "tp", "profit", "balance"]
+
+
+def distinct_events(events: DataFrame, columns: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """The named columns of the events clustered by order, each ``(run_id, seq)`` once.
 
     Repeated rows are exact copies in every column used here, so a plain
     DISTINCT over those columns (a hash aggregate with no value buffers) is the
     same as keying the de-duplication on ``(run_id, seq)``; the hash
     partitioning on the order satisfies it and every later per-order aggregate.
     """
-    columns = ["run_id", "order_no", "seq", "ts", "event_type", "lots", "price", "sl", "tp", "profit", "balance"]
-    return events.select(*columns).repartition("run_id", "order_no").distinct()
+    return events.select("run_id", "order_no", "seq", *columns).repartition("run_id", "order_no").distinct()
 
 
 def _last_known(col: str) -> Column:
@@ -84,14 +86,14 @@ def open_leg(events: DataFrame) -> DataFrame:
         F.col("seq"),
     )
     return (
-        distinct_events(events).groupBy("run_id", "order_no").agg(first.alias("o"))
+        distinct_events(events, ["event_type", "lots", "ts", "price", "sl", "tp"]).groupBy("run_id", "order_no").agg(first.alias("o"))
         .select("run_id", "order_no", "o.*")
     )
 
 
 def close_leg(events: DataFrame) -> DataFrame:
     """Closing values of every order, each column its last non-NULL value in seq order."""
-    return distinct_events(events).groupBy("run_id", "order_no").agg(
+    return distinct_events(events, ["event_type", "ts", "price", "profit", "balance"]).groupBy("run_id", "order_no").agg(
         _last_known("event_type").alias("close_type"),
         _last_known("ts").alias("close_ts"),
         _last_known("price").alias("close_price"),
@@ -102,7 +104,7 @@ def close_leg(events: DataFrame) -> DataFrame:
 
 def modify_counts(events: DataFrame) -> DataFrame:
     """Number of ``modify`` events per order (0 when never modified)."""
-    return distinct_events(events).groupBy("run_id", "order_no").agg(
+    return distinct_events(events, ["event_type"]).groupBy("run_id", "order_no").agg(
         F.count_if(F.col("event_type") == "modify").alias("n_modify")
     )
 

@@ -73,7 +73,7 @@ def optimization_passes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_reconcile(spark: SparkSession, root: str) -> DataFrame:
     grid = _grid(spark, root)
-    kept = ops.report_checks(grid).where(F.col("has_rows") & F.col("rows_ok")).select("path")
+    kept = ops.report_checks(grid).where((F.col("kind") == "backtest") & F.col("has_rows") & F.col("rows_ok")).select("path")
     events = ops.report_order_events(grid.join(kept, "path", "left_semi"))
     return ops.run_reconcile(ops.backtest_headline(grid), events, kept)
 

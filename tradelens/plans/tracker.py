@@ -96,11 +96,10 @@ def edge_ratio_bootstrap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracker_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flagged steps, also written to a quarantine table partitioned by run."""
+    """Flagged steps, also written to a quarantine table partitioned by run; a rerun replaces the whole table."""
     flagged = ops.tracker_quarantine(_log(spark, root))
     out = out or job_output(spark, "tracker_quarantine", root)
-    written = write_and_read(flagged, out, partition_by=["path"], sort_by=["orderno", "shift"])
-    return written.join(_log(spark, root).select("path").distinct(), "path", "left_semi")
+    return write_and_read(flagged, out, partition_by=["path"], sort_by=["orderno", "shift"], replace_all=True)
 
 
 def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -106,12 +106,10 @@ def equity_drawdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flagged events, also written to a quarantine table partitioned by run."""
+    """Flagged events, also written to a quarantine table partitioned by run; a rerun replaces the whole table."""
     flagged = ops.event_quarantine(_events(spark, root))
     out = out or job_output(spark, "event_quarantine", root)
-    return write_and_read(flagged, out, partition_by=["run_id"], sort_by=["seq"]).join(
-        _events(spark, root).select("run_id").distinct(), "run_id", "left_semi"
-    )
+    return write_and_read(flagged, out, partition_by=["run_id"], sort_by=["seq"], replace_all=True)
 
 
 def events_trades_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

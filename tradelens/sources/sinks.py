@@ -26,8 +26,9 @@ def write_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
+    replace_all: bool = False,
 ) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions present in ``df``.
+    """Write ``df`` to ``path``, replacing only the partitions present in ``df``, or all with ``replace_all``.
 
     ``fmt`` is ``parquet`` (default) or ``csv``; CSV has no nested types, so
     array, map and struct columns are written as JSON text there.
@@ -43,7 +44,7 @@ def write_table(
         out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
@@ -69,9 +70,10 @@ def write_and_read(
     path: str,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    replace_all: bool = False,
 ) -> DataFrame:
     """Write ``df`` as a partitioned Parquet table and return the written table, read back."""
-    write_table(df, path, partition_by=partition_by, sort_by=sort_by)
+    write_table(df, path, partition_by=partition_by, sort_by=sort_by, replace_all=replace_all)
     return read_written(df.sparkSession, path, df.columns, schema=df.schema)
 
 

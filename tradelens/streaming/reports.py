@@ -14,6 +14,8 @@ usable backtest reports.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,8 @@ OUTPUTS = ("passes", "rejected", "headers", "events")
 def landed_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Report files landing under ``landing`` as a stream, with their paths relative to it."""
     prefix = landing.rstrip("/")
+    scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+    folder = re.sub(scheme, "", prefix)
     stream = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -37,9 +41,9 @@ def landed_files(spark: SparkSession, landing: str, files_per_batch: int) -> Dat
         .option("maxFilesPerTrigger", files_per_batch)
         .load(prefix)
     )
-    local = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
+    local = F.regexp_replace(F.col("path"), scheme, "")
     return stream.select(
-        F.substring(local, F.lit(len(prefix) + 1), F.lit(1 << 30)).alias("path"),
+        F.substring(local, F.lit(len(folder) + 1), F.lit(1 << 30)).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",

@@ -20,7 +20,7 @@ from tradelens.streaming.store import BucketedStore
 
 PARTIAL_DDL = (
     "report_path string, ea string, symbol string, timeframe string, "
-    "params array<struct<name:string, value:double>>, n bigint, profit_sum double, profit_mean double, m2 double"
+    "params array<struct<name:string, value:double>>, n bigint, profit_sum double, profit_mean double, m2 double, profit_min double, profit_max double"
 )
 SUMMARY_DDL = (
     "params array<struct<name:string, value:double>>, cnt bigint, profit_sum double, sharpe double, "
@@ -46,6 +46,8 @@ def report_partials(passes: DataFrame, swept: DataFrame) -> DataFrame:
         F.sum("profit").alias("profit_sum"),
         F.avg("profit").alias("profit_mean"),
         (F.var_pop("profit") * F.count(F.lit(1))).alias("m2"),
+        F.min("profit").alias("profit_min"),
+        F.max("profit").alias("profit_max"),
     )
 
 
@@ -53,14 +55,15 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     """Pass count, profit sum and sharpe per sweep and set from per-report partials."""
     keys = [*ops.SWEEP_KEYS, "params"]
     totals = partials.groupBy(*keys).agg(
-        F.sum("n").alias("cnt"), F.sum("profit_sum").alias("profit_sum"), F.sum("m2").alias("m2_within")
+        F.sum("n").alias("cnt"), F.sum("profit_sum").alias("profit_sum"), F.sum("m2").alias("m2_within"),
+        (F.min("profit_min") < F.max("profit_max")).alias("varies"),
     ).withColumn("mean", F.col("profit_sum") / F.col("cnt"))
     between = partials.join(totals.select(*keys, "mean"), keys).groupBy(*keys).agg(
         F.sum(F.col("n") * (F.col("profit_mean") - F.col("mean")) * (F.col("profit_mean") - F.col("mean"))).alias("m2_between")
     )
     joined = totals.join(between, keys)
     std = F.sqrt((F.col("m2_within") + F.col("m2_between")) / (F.col("cnt") - 1))
-    sharpe = F.when(F.col("cnt") >= 2, F.try_divide(F.col("mean"), F.when(std > 0, std)))
+    sharpe = F.when(F.col("cnt") >= 2, F.try_divide(F.col("mean"), F.when(F.col("varies") & (std > 0), std)))
     return joined.select(*ops.SWEEP_KEYS, "params", F.col("cnt").cast("bigint").alias("cnt"), "profit_sum",
                          sharpe.alias("sharpe"))
 
