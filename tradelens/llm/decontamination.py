@@ -23,6 +23,8 @@ FEATURE_BITS = 14
 RANK = 64
 #: Words of fewer bytes, mostly articles and the like, and words that stand in more than this share of passages say little about a text.
 CONTENT_BYTES, MAX_SPREAD = 4, 0.003
+#: Words seen no more often than this are never common, however small the corpus.
+FEW = 30
 PASSAGE = 32
 WINDOWS = (8, 16, 32)
 GROUP = 4
@@ -104,7 +106,7 @@ def fit_space(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def latent_space(sketch: np.ndarray, seen: np.ndarray, passages: float) -> tuple[np.ndarray, np.ndarray]:
-    idf = np.where(seen <= MAX_SPREAD * passages + 1, np.log((passages + 1) / (seen + 1)), 0).clip(0)
+    idf = np.where(seen <= np.maximum(MAX_SPREAD * passages, FEW), np.log((passages + 1) / (seen + 1)), 0).clip(0)
     middle = _TEST[:-1].T.astype(np.float64) @ sketch
     values, turned = np.linalg.eigh((middle + middle.T) / 2)
     sound = values > values[-1] * 1e-9
