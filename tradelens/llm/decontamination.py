@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import ARRAY_PARTS, array_parts, array_sum, corpus_table
+from tradelens.llm.tables import ARRAY_PARTS, array_parts, array_sum, corpus_table, in_fewer_tasks
 from tradelens.llm.text import Words, blocks
 
 FEATURE_BITS = 14
@@ -98,7 +98,7 @@ def fit_space(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     word counts by themselves and T a random matrix, S T is gathered, and its Nystroem
     form yields the leading singular vectors. The result has a fixed size.
     """
-    rows = array_sum(docs.select("text").mapInArrow(_sketched, ARRAY_PARTS))
+    rows = array_sum(in_fewer_tasks(docs.select("text")).mapInArrow(_sketched, ARRAY_PARTS))
     if rows is None:
         return np.zeros_like(_TEST), np.zeros(len(_TEST))
     rows = rows.reshape(-1, RANK + 2)

@@ -44,6 +44,16 @@ def array_parts(numbers: np.ndarray, parts: int = 64) -> pa.RecordBatch:
     return pa.record_batch({"part": pa.array(range(parts)), "numbers": pa.array([piece.tobytes() for piece in pieces])})
 
 
+def in_fewer_tasks(rows: DataFrame, together: int = 8) -> DataFrame:
+    """``rows`` read by fewer tasks, without a shuffle, for a step that sends a whole array per task.
+
+    Up to ``together`` partitions share a task while every core has one. ``rows`` should
+    come straight from a table: counting the partitions of a shuffled frame runs its shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, rows.rdd.getNumPartitions() // together))
+
+
 def _added(group: pa.Table) -> pa.Table:
     total = np.zeros(1)
     for numbers in group.column("numbers"):
