@@ -150,6 +150,7 @@ class Items:
                 long = (words.ends - words.starts)[words.first[i] : words.first[i + 1]] >= CONTENT_BYTES
                 latent.append(vectors[_feature(own[long])].sum(axis=0))
                 lengths.append(long.sum())
+        self.vocabulary = np.array(sorted(set().union(*self.masks)), dtype=np.uint64)
         self.latent = _unit(np.array(latent, dtype=np.float32).reshape(len(self.ids), vectors.shape[1]))
         fitting = np.searchsorted(np.array(WINDOWS) * 1.5, lengths)
         self.window = np.minimum(fitting, len(WINDOWS) - 1)
@@ -212,13 +213,18 @@ def _search(docs: DataFrame, items: Items, vectors: np.ndarray) -> DataFrame:
             h = words.hashes()
             content = Content(words, h, GROUP, gap=WINDOWS[-1] // GROUP - 1)
             start, owner = content.start, content.owner
+            known = np.isin(h, items.vocabulary)  # other words match no item
+            told, before = h[known].tolist(), np.append(0, np.cumsum(known))
             best: dict[tuple[int, int], float] = {}
             for first, last, item in _near(_group_sums(vectors, content.features), items):
                 doc, size = int(owner[first]), items.words[item]
                 if best.get((doc, item)) == 1:
                     continue
                 lead = max(words.first[doc], start[first] - size)
-                passage = h[lead : min(words.first[doc + 1], start[last] + size)].tolist()
+                passage = told[before[lead] : before[min(words.first[doc + 1], start[last] + size)]]
+                passage = list(filter(items.masks[item].__contains__, passage))
+                if len(passage) < PARAPHRASED * size:
+                    continue
                 share = in_order(items.masks[item], size, passage) / size
                 answer = items.answers[item]
                 if share >= COPIED or share >= PARAPHRASED and len(answer.intersection(passage)) >= ANSWERED * len(answer):
