@@ -82,7 +82,11 @@ def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _open_windows(windows: Windows) -> np.ndarray:
     """Windows whose seed is chosen elsewhere, too."""
     values, rows = list_values(windows.block.rows.column("lone"))
-    return np.flatnonzero(~found(windows.doc, signed(windows.seed), rows, values))
+    new = np.ones(len(windows.seed), dtype=bool)  # neighbours mostly share a seed, which is looked up once
+    new[1:] = (windows.seed[1:] != windows.seed[:-1]) | (windows.doc[1:] != windows.doc[:-1])
+    heads = np.flatnonzero(new)
+    lone = found(windows.doc[heads], signed(windows.seed[heads]), rows, values)
+    return np.flatnonzero(np.repeat(~lone, np.diff(np.append(heads, len(new)))))
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,23 +144,29 @@ def first_windows(texts: list[bytes]) -> list[np.ndarray]:
 
 def _decide(texts: list[tuple[bytes, int, int]], first: list[np.ndarray]) -> None:
     """Clear the windows of ``texts`` that have an equal one before them, by a suffix array."""
-    data = np.frombuffer(b"".join(t for t, _, _ in texts), np.uint8)
+    data = np.frombuffer(b"".join(t for t, _, _ in texts), np.uint8).astype(np.uint64)
     sizes = np.array([len(t) for t, _, _ in texts])
     number, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
     joined = np.zeros(len(data) + len(texts), dtype=np.int64)  # each text is closed by a 0
-    joined[np.arange(len(data)) + number] = data.astype(np.int64) + 1
+    joined[np.arange(len(data)) + number] = data + np.uint64(1)
     order = suffix_array(joined)
-    owner = np.repeat(np.arange(len(texts)), sizes + 1)
-    order = order[(ends + np.arange(len(texts)))[owner[order]] - order >= LENGTH]
-    same = np.ones(max(0, len(order) - 1), dtype=bool)
-    for k in range(LENGTH):
-        letters = joined[order + k]
+    owner = np.repeat(np.arange(len(texts)), sizes + 1)[order]
+    order = order - owner
+    order = order[ends[owner] - order >= LENGTH]
+    eights = data  # every eight consecutive bytes as one number
+    for width in (1, 2, 4):
+        eights = eights[:-width] | eights[width:] << np.uint64(8 * width)
+    same = np.ones(len(order) - 1, dtype=bool)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        letters = eights[order + k]
         same &= letters[1:] == letters[:-1]
-    heads = np.flatnonzero(np.append(True, ~same)) if len(order) else order
-    earliest = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order)))) if len(order) else order
-    for at in order[order != earliest].tolist():
-        _, i, offset = texts[owner[at]]
-        first[i][offset + at - int(ends[owner[at]] - sizes[owner[at]] + owner[at])] = False
+    heads = np.flatnonzero(np.append(True, ~same))
+    earliest = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order))))
+    leads = np.ones(len(data), dtype=bool)
+    leads[order[order != earliest]] = False
+    for (text, i, offset), end in zip(texts, ends.tolist()):
+        windows = len(text) - LENGTH + 1
+        first[i][offset : offset + windows] &= leads[end - len(text) :][:windows]
 
 
 def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,22 +177,23 @@ def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def settled(goes_on: bool) -> pa.RecordBatch:
         nonlocal texts, places, size, earlier
-        docs, starts, lengths = [], [], []
-        for text, (doc, start), own in zip(texts, places, first_windows(texts)):
-            if earlier is not None or goes_on:  # one seed's segments fill several arrays: compare with the arrays before
-                earlier = set() if earlier is None else earlier
+        firsts = first_windows(texts)
+        if earlier is not None or goes_on:  # one seed's segments fill several arrays: compare with the arrays before
+            earlier = set() if earlier is None else earlier
+            for text, own in zip(texts, firsts):
                 for k in np.flatnonzero(own).tolist():
                     digest = xxhash.xxh3_128_digest(text[k : k + LENGTH])
                     own[k] = digest not in earlier
                     earlier.add(digest)
-            turns = np.diff(np.concatenate([[0], own.astype(np.int8), [0]]))
-            a, b = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
-            docs += [doc] * len(a)
-            starts += (a + start).tolist()
-            lengths += (b - a).tolist()
+        gap = np.zeros(1, dtype=bool)
+        turns = np.diff(np.concatenate([part for own in firsts for part in (own, gap)]).astype(np.int8), prepend=0)
+        a, b = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+        begins = np.cumsum([0, *(len(own) + 1 for own in firsts)])
+        which = np.searchsorted(begins, a, side="right") - 1
+        docs, starts = np.array(places, dtype=np.int64)[which].T
         texts, places, size = [], [], 0
         earlier = earlier if goes_on else None
-        return pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64())})
+        return pa.record_batch({"doc_id": pa.array(docs), "start": pa.array(starts + a - begins[which]), "length": pa.array(b - a)})
 
     for batch in batches:
         for now, text, doc, start in zip(*(batch.column(name).to_pylist() for name in ("seed", "bytes", "doc_id", "start"))):
