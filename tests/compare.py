@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLE_NAMES = ["run_specs", "param_files", "report_files", "order_events", "tracker_log", "opt_passes"]
+TABLE_NAMES = ["run_specs", "param_files", "report_files", "order_events", "tracker_log", "tracked_orders", "opt_passes"]
 
 
 def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -46,18 +46,18 @@ def test_trade_stream_survives_a_restart(spark, scratch):
 def test_excursion_store_moves_higher_shifts_on_a_late_low_shift(spark, scratch):
     log = hand_worked_tracker(spark)
     store = tracker_stream.ExcursionStore(spark, os.path.join(scratch, "steps"))
-    store.merge_rows(log.where(F.col("shift") >= 2))
-    store.merge_rows(log.where(F.col("shift") < 2))
-    store.merge_rows(log.where(F.col("shift") < 2))
+    store.merge_rows(log.where(F.col("shift") >= 2), 0)
+    store.merge_rows(log.where(F.col("shift") < 2), 1)
+    store.merge_rows(log.where(F.col("shift") < 2), 2)
     assert _rows(store.excursions()) == _rows(exc_ops.excursions(log))
 
 
 def test_edge_ratio_store_follows_cohort_moves(spark, scratch):
     log = hand_worked_tracker(spark)
-    store = tracker_stream.EdgeRatioStore(spark, os.path.join(scratch, "state"))
+    store = tracker_stream.ExcursionStore(spark, os.path.join(scratch, "state"))
     # Order 2's earliest row arrives last and moves its entry into the 23:00 cohort.
-    store.merge_rows(log.where(~((F.col("orderno") == 2) & (F.col("shift") == 1))))
-    store.merge_rows(log.where((F.col("orderno") == 2) & (F.col("shift") == 1)))
+    store.merge_rows(log.where(~((F.col("orderno") == 2) & (F.col("shift") == 1))), 0)
+    store.merge_rows(log.where((F.col("orderno") == 2) & (F.col("shift") == 1)), 1)
     assert _rows(store.edge_ratios()) == _rows(exc_ops.edge_ratio(log, "hour"))
 
 
@@ -76,8 +76,8 @@ def test_stability_store_replaces_resent_reports(spark, scratch):
     second = report(2, [(5, 300.0), (10, 40.0)])
     resent = report(2, [(5, 200.0), (10, 40.0)])
     store = sweep_stream.StabilityStore(spark, os.path.join(scratch, "state"))
-    for batch in (first, second, resent, resent):
-        store.merge_reports(batch, swept)
+    for number, batch in enumerate((first, second, resent, resent)):
+        store.merge_reports(batch, swept, number)
     expected = sweep_ops.param_stability(sweep_ops.sweep_passes(first.unionByName(resent), swept))
     got = {r["params"][0]["value"]: r for r in store.summary().collect()}
     want = {r["params"][0]["value"]: r for r in expected.collect()}
@@ -86,3 +86,23 @@ def test_stability_store_replaces_resent_reports(spark, scratch):
         assert got[key]["cnt"] == want[key]["cnt"] == 2
         assert abs(got[key]["profit_sum"] - want[key]["profit_sum"]) < 1e-9
         assert abs(got[key]["sharpe"] - want[key]["sharpe"]) < 1e-9
+
+    unusable = resent.withColumn("profit", F.lit(None).cast("double"))
+    store.merge_reports(unusable, swept, 4)
+    assert {(r["params"][0]["value"], r["cnt"], r["profit_sum"], r["sharpe"]) for r in store.summary().collect()} == {
+        (5.0, 1, 100.0, None), (10.0, 1, -20.0, None)}
+
+
+def test_a_batch_stopped_while_writing_loses_nothing(spark, scratch):
+    events = hand_worked_events(spark)
+    early, late = events.where(F.col("seq") < 6), events.where(F.col("seq") >= 6)
+    store = trade_stream.TradeStore(spark, os.path.join(scratch, "trades"))
+    store.merge_events(early, 0)
+    store.merge_events(late.limit(1), 1)  # what a stop left of the second batch
+    store.merge_events(late, 1)
+    expected = _rows(trade_ops.assemble_trades(events))
+    assert _rows(store.trades()) == expected
+    store.store.compact(os.path.join(scratch, "compacted"))
+    again = trade_stream.TradeStore(spark, os.path.join(scratch, "compacted"))
+    again.merge_events(late, 2)
+    assert _rows(again.trades()) == expected

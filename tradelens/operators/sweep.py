@@ -279,3 +279,30 @@ def param_sensitivity(sweep: DataFrame) -> DataFrame:
         F.avg((F.col("profit") > 0).cast("double")).alias("win_share"),
         F.avg("profit_factor").alias("mean_profit_factor"),
     )
+
+
+def param_plateau(sweep: DataFrame) -> DataFrame:
+    """Mean profit of every parameter set together with its neighbours, and the worst among them.
+
+    Neighbours differ in one parameter only, by adjacent values of those tried in the sweep.
+    Sets that agree in all other parameters form a line, on which a neighbour is the row
+    before or after; no pairs of sets are formed.
+    """
+    keys = [*SWEEP_KEYS, "params"]
+    sets = param_ranges(sweep).select(*keys, "profit_mean")
+    lines = sets.select(*keys, "profit_mean", F.explode("params").alias("own")).select(
+        *keys, "profit_mean", F.col("own.name").alias("name"), F.col("own.value").alias("value"),
+        F.filter("params", lambda p: p["name"] != F.col("own.name")).alias("others"))
+    upwards = Window.partitionBy(*SWEEP_KEYS, "name").orderBy("value")
+    steps = lines.select(*SWEEP_KEYS, "name", "value").distinct().withColumn("place", F.row_number().over(upwards))
+    line = Window.partitionBy(*SWEEP_KEYS, "name", "others").orderBy("place")
+    beside = [F.when(F.abs(step("place").over(line) - F.col("place")) == 1, step("profit_mean").over(line)) for step in (F.lag, F.lead)]
+    near = lines.join(steps, [*SWEEP_KEYS, "name", "value"]).select(*keys, "profit_mean", F.array_compact(F.array(*beside)).alias("near"))
+    total = F.aggregate("near", F.lit(0.0), lambda x, y: x + y)
+    return near.groupBy(*keys).agg(
+        F.first("profit_mean").alias("profit_mean"), F.sum(F.size("near")).alias("n_neighbours"),
+        F.sum(total).alias("_sum"), F.min(F.array_min("near")).alias("_worst"),
+    ).select(
+        *keys, "profit_mean", "n_neighbours",
+        ((F.col("profit_mean") + F.col("_sum")) / (F.col("n_neighbours") + 1)).alias("plateau_profit"),
+        F.least("profit_mean", "_worst").alias("worst_profit"))

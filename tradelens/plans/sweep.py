@@ -169,3 +169,7 @@ def passes_sweep_job(spark: SparkSession, root: str, out: str | None = None) ->
     verdicts = report_ops.usable_reports(empty_files, report_src.report_grid(empty_files), extracted)
     passes = ops.union_passes(extracted, spark.createDataFrame([], extracted.schema))
     return _sweep_job(spark, root, passes, verdicts, out, "opt_passes")
+
+
+def param_plateau(spark: SparkSession, root: str) -> DataFrame:
+    return ops.param_plateau(_sweep(spark, root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators import excursion as ops
+from tradelens.operators import exits
 from tradelens.session import job_output
 from tradelens.sources import tables
 from tradelens.sources.sinks import checkpointed, write_and_read, write_table
@@ -127,3 +128,13 @@ def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 def edge_ratio_peak(spark: SparkSession, root: str) -> DataFrame:
     return ops.edge_ratio_peak(_log(spark, root))
+
+
+def exit_rule_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Earnings of every run under each pair of stop-loss and profit target, written as one table."""
+    out = out or job_output(spark, "exit_rule_job", root)
+    return write_and_read(exits.exit_rules(_log(spark, root)), out, replace_all=True)
+
+
+def trade_excursion_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    return exits.excursion_efficiency(_log(spark, root), tables.tracked_orders(spark, root))

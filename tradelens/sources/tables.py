@@ -32,6 +32,11 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "tracker_log": [
         ("path", "string"), ("orderno", "bigint"), ("shift", "int"), ("time", "bigint"), ("pl", "double"),
     ],
+    "tracked_orders": [
+        ("path", "string"), ("orderno", "bigint"), ("side", "string"), ("lots", "double"),
+        ("open_time", "timestamp_ntz"), ("open_price", "double"), ("close_type", "string"),
+        ("close_time", "timestamp_ntz"), ("close_price", "double"), ("profit", "double"),
+    ],
     "opt_passes": [
         ("report_path", "string"), ("pass_no", "string"), ("params_text", "string"),
         ("profit", "double"), ("n_trades", "bigint"), ("profit_factor", "double"),
@@ -68,6 +73,10 @@ def tracker_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tracker_log")
 
 
+def tracked_orders(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "tracked_orders")
+
+
 def opt_passes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "opt_passes")
 

@@ -1,86 +1,53 @@
-"""A keyed Parquet table that micro-batches update in place, partition by partition.
+"""A Parquet table of mergeable states to which micro-batches only ever add.
 
-Rows are spread over a fixed number of hash buckets of their key, and the
-table is partitioned by bucket. Merging a batch reads only the buckets the
-batch touches, combines old and new rows with a merge function, and replaces
-exactly those bucket partitions (dynamic partition overwrite). The merged rows
-are checkpointed first, which cuts their lineage from the files being
-replaced.
-
-Merge functions used with this store are idempotent and order-insensitive
-(minimum, maximum, set union of per-key state), so a batch applied twice, or
-replayed after a failure part-way through a write, leaves the table as if it
-had been applied once. That is what makes the streaming jobs exactly-once
-together with a streaming checkpoint.
+Every batch writes its own states under ``batch=<number>`` and touches nothing older, so
+a stop during a write loses no history: the batch is replayed under the same number and
+replaces its own unfinished folder. Readers combine the states of all batches. The cost of
+a batch follows its own rows, and that of a read the stored states, which ``compact``
+folds into a new table from time to time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from collections.abc import Callable
 
-from tradelens.sources.sinks import checkpointed
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-BUCKET = "bucket"
+BATCH = "batch"
+COMPACTED = -1
 
 
-class BucketedStore:
-    """A table of per-key rows at ``path``, hash-partitioned into ``buckets`` partitions.
+class BatchStore:
+    """States of type ``ddl`` at ``path``; ``combine`` turns the rows of all batches into one row per key.
 
-    ``bucket_keys`` (default: ``keys``) decide the bucket; a prefix of the key
-    keeps related rows, such as all steps of one order, in one bucket.
+    ``combine`` sees the column ``batch`` and need not keep it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, buckets: int = 64,
-                 bucket_keys: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.bucket_keys = list(bucket_keys or keys)
-        self.schema = schema
-        self.buckets = buckets
-        self._full_schema = StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
-        self._initialise()
+        self.combine = combine
+        self.schema = spark.createDataFrame([], ddl).schema
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self._folder(COMPACTED))
 
-    def _initialise(self) -> None:
-        """Create the table empty if it does not exist yet (an existing table is left alone)."""
-        empty = self.spark.createDataFrame([], self._full_schema)
-        empty.write.mode("ignore").partitionBy(BUCKET).parquet(self.path)
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
+    def put(self, states: DataFrame, batch_id: int) -> None:
+        """Store the states of one batch; the same number again replaces them."""
+        states.select(self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
-        """The current table, without the bucket column."""
-        return self.read_with_buckets().drop(BUCKET)
-
-    def read_with_buckets(self) -> DataFrame:
-        return self.spark.read.schema(self._full_schema).parquet(self.path)
+        """One row per key over all batches so far."""
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+        return self.combine(self.spark.read.schema(schema).parquet(self.path))
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame],
-              also_touch: DataFrame | None = None) -> None:
-        """Combine ``batch`` with the stored rows of the buckets it touches, and replace those buckets.
+    def compact(self, path: str) -> BatchStore:
+        """A new store at ``path`` with the combined states; later batches go on there with higher numbers.
 
-        ``combine`` receives old and new rows together (same columns as the
-        store) and must return one row per key. ``also_touch`` (rows with the
-        bucket key columns) adds buckets to rewrite even without new rows, so
-        ``combine`` can drop stored rows there. The touched-bucket list has at
-        most ``buckets`` rows, so broadcasting it is bounded.
+        Run it while no batch is being written, then restart the stream on the new
+        path with its old checkpoint.
         """
-        staged = batch.select(*[f.name for f in self.schema.fields]).withColumn(BUCKET, self.bucket_of())
-        touched = staged.select(BUCKET)
-        if also_touch is not None:
-            touched = touched.unionByName(also_touch.select(self.bucket_of().alias(BUCKET)))
-        touched = touched.distinct()
-        old = self.read_with_buckets().join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = combine(old.drop(BUCKET).unionByName(staged.drop(BUCKET)))
-        merged = merged.select(*[f.name for f in self.schema.fields]).withColumn(BUCKET, self.bucket_of())
-        merged = checkpointed(merged)
-        (
-            merged.repartition(BUCKET).sortWithinPartitions(BUCKET, *self.keys)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(self.path)
-        )
+        self.read().select(self.schema.names).write.parquet(f"{path.rstrip('/')}/{BATCH}={COMPACTED}")
+        return BatchStore(self.spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema), self.combine)

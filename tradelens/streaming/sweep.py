@@ -2,31 +2,23 @@
 
 A batch holds whole reports (one window each). Each report is reduced to a
 partial per (sweep, parameter set): pass count, profit sum, mean and sum of
-squared deviations. Partials are stored per report and replaced when a report
-is delivered again, so a resent window replaces its earlier version and a
-replayed batch changes nothing. The summary of every sweep a batch touches is
-then recombined from the stored partials (Chan's parallel-variance formula),
+squared deviations. A report's latest delivery counts alone, also when nothing in it is
+usable. The summary is combined from the partials (Chan's parallel-variance formula),
 never from the raw passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators import sweep as ops
-from tradelens.sources.sinks import checkpointed, write_table
-from tradelens.streaming.store import BucketedStore
+from tradelens.streaming.store import BATCH, BatchStore
 
 PARTIAL_DDL = (
     "report_path string, ea string, symbol string, timeframe string, "
     "params array<struct<name:string, value:double>>, n bigint, profit_sum double, profit_mean double, m2 double, profit_min double, profit_max double"
 )
-SUMMARY_DDL = (
-    "params array<struct<name:string, value:double>>, cnt bigint, profit_sum double, sharpe double, "
-    "ea string, symbol string, timeframe string"
-)
-
 
 def report_partials(passes: DataFrame, swept: DataFrame) -> DataFrame:
     """Per report and parameter set: count, sum, mean and M2 of profit, over usable passes only.
@@ -68,35 +60,22 @@ def combine_partials(partials: DataFrame) -> DataFrame:
                          sharpe.alias("sharpe"))
 
 
+def latest_deliveries(partials: DataFrame) -> DataFrame:
+    """The partials of each report's latest batch; a report without usable passes keeps one row without a set."""
+    latest = F.max(BATCH).over(Window.partitionBy("report_path"))
+    return partials.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest")
+
+
 class StabilityStore:
-    """Per-report partials and the per-sweep stability summary recombined from them."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        schema = spark.createDataFrame([], PARTIAL_DDL).schema
-        self.partials = BucketedStore(spark, f"{root.rstrip('/')}/partials", ["report_path", "params"], schema,
-                                      buckets, bucket_keys=["report_path"])
-        self.summary_path = f"{root.rstrip('/')}/summary"
-        spark.createDataFrame([], SUMMARY_DDL).write.mode("ignore").partitionBy(*ops.SWEEP_KEYS).parquet(
-            self.summary_path
-        )
-
-    def merge_reports(self, passes: DataFrame, swept: DataFrame) -> None:
-        """Apply a batch of whole reports' passes: replace their partials, then recombine touched sweeps."""
-        batch = checkpointed(report_partials(passes, swept))
-        reports = checkpointed(passes.select("report_path").distinct())
-
-        def replace(rows: DataFrame) -> DataFrame:
-            old = rows.join(batch.select("report_path").distinct(), "report_path", "left_anti")
-            old = old.join(reports, "report_path", "left_anti")
-            return old.unionByName(batch)
-
-        self.partials.merge(batch, replace, also_touch=reports)
-        touched = ops.with_sweep_keys(reports).select(*ops.SWEEP_KEYS).distinct()
-        current = self.partials.read().join(touched, ops.SWEEP_KEYS, "left_semi")
-        write_table(combine_partials(current), self.summary_path, partition_by=ops.SWEEP_KEYS)
+    """Per-report partials of a sweep, and the stability summary combined from them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.partials = BatchStore(spark, path, PARTIAL_DDL, latest_deliveries)
+
+    def merge_reports(self, passes: DataFrame, swept: DataFrame, batch_id: int) -> None:
+        """Apply a batch of whole reports' passes; they replace what earlier batches said of these reports."""
+        delivered = passes.select("report_path").distinct()
+        self.partials.put(delivered.join(report_partials(passes, swept), "report_path", "left"), batch_id)
 
     def summary(self) -> DataFrame:
-        return self.spark.read.schema(SUMMARY_DDL).parquet(self.summary_path).select(
-            *ops.SWEEP_KEYS, "params", "cnt", "profit_sum", "sharpe"
-        )
+        return combine_partials(self.partials.read().where("params is not null"))

@@ -1,17 +1,10 @@
 """Keep excursions and entry-hour edge ratios current while tracker rows stream in.
 
-The step table holds, per logged step (path, orderno, shift), the largest and
-smallest pl and the earliest time seen so far; merging is a maximum and two
-minima, so copies, late rows and replays are harmless. Every merge recomputes
-the running excursions and the entry hour of the orders in the buckets it
-touched (steps of an order share a bucket), so a late row at a low shift also
-moves the excursions of that order's higher shifts, and a late row can move an
-order's entry time and hence its cohort.
-
-Edge ratios per (path, entry_hour, shift) are then recomputed for the runs the
-batch touched, from the stored per-order excursions, and replace those runs'
-partitions of the edge-ratio table. That is a pure function of the stored
-steps, so it is idempotent too.
+A batch is reduced to one state per logged step (path, orderno, shift): the largest and
+smallest pl and the earliest time seen. Merging states is a maximum and two minima, so
+copies, late rows and replays are harmless. Running excursions, entry hours and edge
+ratios are read off the merged steps: a late row at a low shift also moves the excursions
+of its order's higher shifts, and may move the order to another entry hour.
 """
 
 from __future__ import annotations
@@ -22,60 +15,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.functions.calendar import epoch_to_utc
 from tradelens.operators.excursion import fixed_mean
-from tradelens.sources.sinks import write_table
 from tradelens.sources.tables import TABLE_COLUMNS
-from tradelens.streaming.store import BucketedStore
+from tradelens.streaming.store import BatchStore
 
 ORDER = ["path", "orderno"]
 STEP = ["path", "orderno", "shift"]
 
 TRACKER_DDL = ", ".join(f"{n} {t}" for n, t in TABLE_COLUMNS["tracker_log"])
-STEP_DDL = (
-    "path string, orderno bigint, shift int, step_max double, step_min double, step_t0 bigint, "
-    "mfe double, mae double, entry_hour int"
-)
+STEP_DDL = "path string, orderno bigint, shift int, step_max double, step_min double, step_t0 bigint"
 
 
 def batch_steps(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*STEP).agg(
-        F.max("pl").alias("step_max"), F.min("pl").alias("step_min"), F.min("time").alias("step_t0"),
-        F.lit(None).cast("double").alias("mfe"), F.lit(None).cast("double").alias("mae"),
-        F.lit(None).cast("int").alias("entry_hour"),
+        F.max("pl").alias("step_max"), F.min("pl").alias("step_min"), F.min("time").alias("step_t0")
     )
 
 
 def combine_steps(rows: DataFrame) -> DataFrame:
-    """Merge step extremes, then recompute running excursions and entry hour per order."""
-    steps = rows.groupBy(*STEP).agg(
+    """Merge step extremes of several batches, all steps of an order in one task."""
+    return rows.repartition(*ORDER).groupBy(*STEP).agg(
         F.max("step_max").alias("step_max"), F.min("step_min").alias("step_min"), F.min("step_t0").alias("step_t0")
     )
-    upto = Window.partitionBy(*ORDER).orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*ORDER)
-    return steps.select(
-        *STEP, "step_max", "step_min", "step_t0",
-        F.max("step_max").over(upto).alias("mfe"),
-        F.min("step_min").over(upto).alias("mae"),
-        F.hour(epoch_to_utc(F.min("step_t0").over(whole))).alias("entry_hour"),
-    )
 
 
 class ExcursionStore:
-    """Per-step state of every tracked order, with its running excursions and entry hour."""
+    """Step states of every tracked order, with the excursions and edge ratios that follow from them."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        schema = spark.createDataFrame([], STEP_DDL).schema
-        self.spark = spark
-        self.store = BucketedStore(spark, path, STEP, schema, buckets, bucket_keys=ORDER)
+    def __init__(self, spark: SparkSession, path: str):
+        self.store = BatchStore(spark, path, STEP_DDL, combine_steps)
 
-    def merge_rows(self, rows: DataFrame) -> None:
+    def merge_rows(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch of tracker rows (any order, copies and late rows allowed)."""
-        self.store.merge(batch_steps(rows), combine_steps)
+        self.store.put(batch_steps(rows), batch_id)
+
+    def steps(self) -> DataFrame:
+        """Running excursions of every step, and the entry hour of its order."""
+        whole = Window.partitionBy(*ORDER)
+        upto = whole.orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.store.read().select(
+            *STEP, F.max("step_max").over(upto).alias("mfe"), F.min("step_min").over(upto).alias("mae"),
+            F.hour(epoch_to_utc(F.min("step_t0").over(whole))).alias("entry_hour"),
+        )
 
     def excursions(self) -> DataFrame:
-        return self.store.read().select(*STEP, "mfe", "mae")
+        return self.steps().select(*STEP, "mfe", "mae")
 
-    def steps(self) -> DataFrame:
-        return self.store.read()
+    def edge_ratios(self) -> DataFrame:
+        """Edge ratio per run, entry hour and shift."""
+        return edge_ratio_by_hour_from(self.steps())
 
 
 def edge_ratio_by_hour_from(steps: DataFrame) -> DataFrame:
@@ -85,52 +72,11 @@ def edge_ratio_by_hour_from(steps: DataFrame) -> DataFrame:
     return agg.withColumn("edge_ratio", F.abs(F.try_divide(F.col("mean_mfe"), F.col("mean_mae"))))
 
 
-class EdgeRatioStore:
-    """Entry-hour edge ratios per run, kept current from the excursion store."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.excursions = ExcursionStore(spark, f"{root.rstrip('/')}/steps", buckets)
-        self.path = f"{root.rstrip('/')}/edge_ratio_by_hour"
-        empty = spark.createDataFrame(
-            [], "entry_hour int, shift int, mean_mfe double, mean_mae double, edge_ratio double, path string"
-        )
-        empty.write.mode("ignore").partitionBy("path").parquet(self.path)
-
-    def merge_rows(self, rows: DataFrame) -> None:
-        self.excursions.merge_rows(rows)
-        touched = rows.select("path").distinct()
-        steps = self.excursions.steps().join(touched, "path", "left_semi")
-        write_table(edge_ratio_by_hour_from(steps), self.path, partition_by=["path"])
-
-    def edge_ratios(self) -> DataFrame:
-        stored = "entry_hour int, shift int, mean_mfe double, mean_mae double, edge_ratio double, path string"
-        return self.spark.read.schema(stored).parquet(self.path).select(
-            "path", "entry_hour", "shift", "mean_mfe", "mean_mae", "edge_ratio"
-        )
-
-
-def _tracker_source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(TRACKER_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
-
 def start_excursion_stream(spark: SparkSession, landing: str, store_path: str, checkpoint: str,
                            files_per_batch: int = 1) -> StreamingQuery:
-    """Stream tracker Parquet files from ``landing`` into the excursion store; progress kept in ``checkpoint``."""
-    store = ExcursionStore(spark, store_path)
-    return (
-        _tracker_source(spark, landing, files_per_batch).writeStream
-        .foreachBatch(lambda batch, _batch_id: store.merge_rows(batch))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-
-
-def start_edge_ratio_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                            files_per_batch: int = 1) -> StreamingQuery:
-    """Stream tracker Parquet files from ``landing`` into entry-hour edge ratios under ``root``."""
-    store = EdgeRatioStore(spark, root)
+    """Stream tracker Parquet files from ``landing`` into the store at ``store_path``; progress kept in ``checkpoint``."""
+    rows = spark.readStream.schema(TRACKER_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return (
-        _tracker_source(spark, landing, files_per_batch).writeStream
-        .foreachBatch(lambda batch, _batch_id: store.merge_rows(batch))
+        rows.writeStream.foreachBatch(ExcursionStore(spark, store_path).merge_rows)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )

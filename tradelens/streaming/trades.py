@@ -5,8 +5,7 @@ for each closing column the last non-NULL value (maximum by seq), and the
 set of seqs of its ``modify`` events. Merging states is a minimum, maxima and
 a set union, so copies of an event arriving in different batches count once,
 late events slot into place, and replaying a batch changes nothing. The trade
-columns are derived from the state on every merge and stored next to it, so
-the stored table is the trade table, updated in place by (run_id, order_no).
+columns are read off the merged states.
 """
 
 from __future__ import annotations
@@ -14,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tradelens.operators.trades import TRADE_COLUMNS
 from tradelens.sources.tables import TABLE_COLUMNS
-from tradelens.streaming.store import BucketedStore
+from tradelens.streaming.store import BatchStore
 
 ORDER = ["run_id", "order_no"]
 CLOSING = [("event_type", "close_type"), ("ts", "close_ts"), ("price", "close_price"), ("profit", "profit"),
@@ -32,16 +30,10 @@ STATE_DDL = (
     "sl:double, tp:double>, "
     "close_type_state struct<seq:bigint, v:string>, close_ts_state struct<seq:bigint, v:timestamp_ntz>, "
     "close_price_state struct<seq:bigint, v:double>, profit_state struct<seq:bigint, v:double>, "
-    "balance_state struct<seq:bigint, v:double>, modify_seqs array<bigint>, "
-    "open_type string, lots double, open_ts timestamp_ntz, open_price double, sl double, tp double, "
-    "close_type string, close_ts timestamp_ntz, close_price double, profit double, balance double, n_modify bigint"
+    "balance_state struct<seq:bigint, v:double>, modify_seqs array<bigint>"
 )
 
 
-def state_schema(spark: SparkSession) -> StructType:
-    return spark.createDataFrame([], STATE_DDL).schema
-
-
 def _last_known_state(col: str) -> Column:
     return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col("seq"), F.col(col).alias("v"))))
 
@@ -58,44 +50,30 @@ def batch_state(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_trade_columns(state: DataFrame) -> DataFrame:
-    return state.select(
-        *ORDER, "open_state", *[f"{dst}_state" for _, dst in CLOSING], "modify_seqs",
-        "open_state.open_type", "open_state.lots", "open_state.open_ts", "open_state.open_price",
-        "open_state.sl", "open_state.tp",
-        F.col("close_type_state.v").alias("close_type"),
-        F.col("close_ts_state.v").alias("close_ts"),
-        F.col("close_price_state.v").alias("close_price"),
-        F.coalesce(F.col("profit_state.v"), F.lit(0.0)).alias("profit"),
-        F.coalesce(F.col("balance_state.v"), F.lit(0.0)).alias("balance"),
-        F.size("modify_seqs").cast("bigint").alias("n_modify"),
-    )
-
-
 def combine_states(rows: DataFrame) -> DataFrame:
-    """Merge stored and new per-order states: minimum, maxima and set union (idempotent)."""
-    merged = rows.groupBy(*ORDER).agg(
+    """Merge per-order states of several batches: minimum, maxima and set union."""
+    return rows.groupBy(*ORDER).agg(
         F.min("open_state").alias("open_state"),
         *[F.max(f"{dst}_state").alias(f"{dst}_state") for _, dst in CLOSING],
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("modify_seqs")))).alias("modify_seqs"),
     )
-    return _with_trade_columns(merged)
 
 
 class TradeStore:
-    """The stored trade table with its per-order merge state."""
+    """The trade table as per-order states of the batches that arrived."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.store = BucketedStore(spark, path, ORDER, state_schema(spark), buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self.store = BatchStore(spark, path, STATE_DDL, combine_states)
 
-    def merge_events(self, events: DataFrame) -> None:
+    def merge_events(self, events: DataFrame, batch_id: int) -> None:
         """Apply one batch of order events (any rows, any order, copies allowed)."""
-        state = _with_trade_columns(batch_state(events))
-        self.store.merge(state, combine_states)
+        self.store.put(batch_state(events), batch_id)
 
     def trades(self) -> DataFrame:
         """The current trade table, in the columns of ``assemble_trades``."""
-        return self.store.read().select(*TRADE_COLUMNS)
+        closing = [F.col(f"{dst}_state.v").alias(dst) for _, dst in CLOSING]
+        trades = self.store.read().select(*ORDER, "open_state.*", *closing, F.size("modify_seqs").cast("bigint").alias("n_modify"))
+        return trades.fillna(0.0, ["profit", "balance"]).select(*TRADE_COLUMNS)
 
 
 def start_trades_stream(
@@ -115,7 +93,7 @@ def start_trades_stream(
     store = TradeStore(spark, store_path)
     events = spark.readStream.schema(EVENT_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return (
-        events.writeStream.foreachBatch(lambda batch, _batch_id: store.merge_events(batch))
+        events.writeStream.foreachBatch(store.merge_events)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -123,8 +101,8 @@ def start_trades_stream(
 
 
 def merge_event_batches(spark: SparkSession, batches: list[DataFrame], store_path: str) -> DataFrame:
-    """Apply event batches to the stored trade table in the given order; return the table."""
+    """Apply event batches to the stored trade table, numbered in the given order; return the table."""
     store = TradeStore(spark, store_path)
-    for batch in batches:
-        store.merge_events(batch)
+    for number, batch in enumerate(batches):
+        store.merge_events(batch, number)
     return store.trades()
