@@ -104,22 +104,20 @@ def excursions(tracker: DataFrame) -> DataFrame:
 def excursion_grid(tracker: DataFrame) -> DataFrame:
     """Every order by every shift of its run's range; excursions where logged, NULL in gaps.
 
-    Each order's excursions are gathered into a shift -> (mfe, mae) map inside
-    the partition that already holds the order (bounded by its logged shifts),
-    and the grid is laid out from that map, so the dense grid needs no join
-    against the excursion rows. Only the per-run shift range is joined in.
+    Every logged step lays out its own row and the empty ones up to the next step, the
+    first step also those before it, so the work is in proportion to the grid. Only the
+    per-run shift range is joined in.
     """
-    exc = excursions_with_entries(tracker)
-    per_order = exc.groupBy(*ORDER_KEYS, "entry_year", "entry_hour").agg(
-        F.map_from_entries(F.collect_list(F.struct("shift", F.struct("mfe", "mae")))).alias("by_shift")
-    )
+    steps = Window.partitionBy(*ORDER_KEYS).orderBy("shift")
+    logged = excursions_with_entries(tracker).withColumns({
+        "_before": F.lag("shift").over(steps), "_next": F.lead("shift").over(steps)})
     domain = tracker.groupBy("path").agg(F.min("shift").alias("lo"), F.max("shift").alias("hi"))
-    grid = per_order.join(domain, "path").select(
-        *ORDER_KEYS, F.explode(F.sequence("lo", "hi")).alias("shift"), "entry_year", "entry_hour", "by_shift"
-    )
-    cell = F.try_element_at(F.col("by_shift"), F.col("shift"))
-    return grid.select(
-        *ORDER_KEYS, "shift", "entry_year", "entry_hour", cell.getField("mfe").alias("mfe"), cell.getField("mae").alias("mae")
+    first = F.when(F.col("_before").isNull(), F.col("lo")).otherwise(F.col("shift"))
+    rows = logged.join(domain, "path").withColumn("_at", F.explode(F.sequence(first, F.coalesce(F.col("_next") - 1, "hi"))))
+    here = F.col("_at") == F.col("shift")
+    return rows.select(
+        *ORDER_KEYS, F.col("_at").alias("shift"), "entry_year", "entry_hour",
+        F.when(here, F.col("mfe")).alias("mfe"), F.when(here, F.col("mae")).alias("mae"),
     )
 
 
