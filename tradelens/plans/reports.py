@@ -46,7 +46,7 @@ def usable_reports(spark: SparkSession, root: str, out: str | None = None) -> Da
     files = _files(spark, root)
     verdicts = ops.usable_reports(files, src.report_grid(files), tables.opt_passes(spark, root))
     out = out or job_output(spark, "usable_reports", root)
-    write_table(verdicts.where(F.col("status") == "rejected"), f"{out}/rejected", partition_by=["source"])
+    write_table(verdicts.where(F.col("status") == "rejected"), f"{out}/rejected", partition_by=["source"], replace_all=True)
     return verdicts
 
 
@@ -92,7 +92,7 @@ def backtest_report_job(spark: SparkSession, root: str, out: str | None = None)
     verdicts = ops.usable_reports(files, grid, files.sparkSession.createDataFrame([], tables_schema_passes()))
     write_table(
         verdicts.where((F.col("status") == "rejected") & (F.col("kind") == "backtest")),
-        f"{out}/rejected", partition_by=["source"],
+        f"{out}/rejected", partition_by=["source"], replace_all=True,
     )
     kept = ops.report_checks(grid).where(F.col("has_rows") & F.col("rows_ok")).select("path")
     usable = checkpointed(grid.join(kept, "path", "left_semi"))
