@@ -173,6 +173,26 @@ def test_benchmark_items_are_found(spark, docs, empty):
     assert decontamination.find_benchmark_items(empty, items).count() == 0
 
 
+def _edited(text: str) -> str:
+    """Made-up edit: every fifth word is another one, so no five words in a row are left."""
+    return " ".join(f"edit{k}" if k % 5 == 4 else w for k, w in enumerate(text.split()))
+
+
+def _found_items(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+
+
+def test_widespread_items_and_items_of_short_words_are_found(spark):
+    draw = random.Random(11)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    spread, short = prose(30), "is it so or is it not as we do"
+    texts = [f"{prose(60)} {_edited(spread) if i % 2 else spread} {prose(60)}" for i in range(100)]
+    texts += [f"{prose(40)} {short} {prose(40)}", *(prose(150) for _ in range(200))]
+    assert _found_items(spark, texts, [spread, short]) == {*((i, 0) for i in range(100)), (100, 1)}
+
+
 def test_likelihood_counts_and_base(docs, empty):
     from math import log10
 

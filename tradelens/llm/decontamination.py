@@ -2,7 +2,8 @@
 
 Passages of all documents are TF-IDF vectors over hashed words. A randomised
 singular value decomposition, summed over all tasks, gives a space of a few dozen
-dimensions in which passages and benchmark items are compared by cosine. A passage
+dimensions in which passages and benchmark items are compared by cosine. Passages that share a few consecutive words with an item are
+looked up as well, so that a copy is found whatever words it is made of. A passage
 close to an item is then read word by word: it counts as contaminated when it holds
 most of the item in order, or a good part of it together with the item's answer.
 """
@@ -17,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.tables import ARRAY_PARTS, array_parts, array_sum, corpus_table, in_fewer_tasks
-from tradelens.llm.text import Words, blocks
+from tradelens.llm.text import Words, blocks, runs
 
 FEATURE_BITS = 14
 RANK = 64
-#: Words of fewer bytes, mostly articles and the like, and words that stand in more than this share of passages say little about a text.
-CONTENT_BYTES, MAX_SPREAD = 4, 0.003
-#: Words seen no more often than this are never common, however small the corpus.
-FEW = 30
+#: Words of fewer bytes, mostly articles and the like, say little about a text.
+CONTENT_BYTES = 4
+#: So many consecutive words of an item, or all words of a shorter one, make a passage worth reading.
+RUN = 4
 PASSAGE = 32
 WINDOWS = (8, 16, 32)
 GROUP = 4
@@ -106,13 +107,14 @@ def fit_space(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def latent_space(sketch: np.ndarray, seen: np.ndarray, passages: float) -> tuple[np.ndarray, np.ndarray]:
-    idf = np.where(seen <= np.maximum(MAX_SPREAD * passages, FEW), np.log((passages + 1) / (seen + 1)), 0).clip(0)
+    idf = np.log1p((passages + 1) / (seen + 1))  # never 0: an item copied very often is made of frequent words
     middle = _TEST[:-1].T.astype(np.float64) @ sketch
     values, turned = np.linalg.eigh((middle + middle.T) / 2)
     sound = values > values[-1] * 1e-9
     left, strength, _ = np.linalg.svd((idf[:, None] * sketch) @ (turned[:, sound] / np.sqrt(values[sound])), full_matrices=False)
     vectors = np.zeros((len(idf) + 1, left.shape[1]), dtype=np.float32)
-    vectors[:-1] = idf[:, None] * left / np.maximum(strength, strength[0] * 1e-6 + 1e-12)
+    # By the root of the strength: whole strengths would fade the words of an item that is copied very often.
+    vectors[:-1] = idf[:, None] * left / np.sqrt(np.maximum(strength, strength[0] * 1e-6 + 1e-12))
     return vectors, np.append(idf, 0)
 
 
@@ -127,11 +129,16 @@ def in_order(masks: dict[int, int], size: int, words: list[int]) -> int:
 
 
 class Items:
-    """Benchmark items, ready to be searched for."""
+    """Benchmark items, ready to be searched for.
+
+    Piece k of an item, with direction ``latent[k]``, starts ``offset[k]`` words into item ``piece[k]``.
+    ``runs`` has, by length, the sorted hashes of word runs with the item and the place of each.
+    """
 
     def __init__(self, ids: list[int], texts: list[str], vectors: np.ndarray, idf: np.ndarray) -> None:
         table = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string())], ["item_id", "text"])
-        self.ids, self.words, self.masks, self.answers, latent, lengths = [], [], [], [], [], []
+        self.ids, self.words, self.masks, self.answers = [], [], [], []
+        pieces, latent, lengths, grams = [], [], [], {}
         for block in blocks([table]):
             words = Words(block)
             h = words.hashes()
@@ -143,17 +150,28 @@ class Items:
                 for at, w in enumerate(own.tolist()):
                     masks[w] = masks.get(w, 0) | 1 << at
                 rare = own[np.argsort(-idf[_feature(own)], kind="stable")[: max(1, len(own) // 4)]]
+                number, length = len(self.ids), min(RUN, len(own))
                 self.ids.append(item)
                 self.words.append(len(own))
                 self.masks.append(masks)
                 self.answers.append(set(rare.tolist()))
-                long = (words.ends - words.starts)[words.first[i] : words.first[i + 1]] >= CONTENT_BYTES
-                latent.append(vectors[_feature(own[long])].sum(axis=0))
-                lengths.append(long.sum())
+                run, at = np.unique(runs(own, length), return_index=True)
+                grams.setdefault(length, []).append((run, np.full(len(run), number), at))
+                content = np.flatnonzero((words.ends - words.starts)[words.first[i] : words.first[i + 1]] >= CONTENT_BYTES)
+                for part in [content] if len(content) else []:
+                    pieces.append((number, part[0]))
+                    latent.append(vectors[_feature(own[part])].sum(axis=0))
+                    lengths.append(len(part))
         self.vocabulary = np.array(sorted(set().union(*self.masks)), dtype=np.uint64)
-        self.latent = _unit(np.array(latent, dtype=np.float32).reshape(len(self.ids), vectors.shape[1]))
+        self.piece, self.offset = np.array(pieces, dtype=np.int64).reshape(-1, 2).T
+        self.latent = _unit(np.array(latent, dtype=np.float32).reshape(len(pieces), vectors.shape[1]))
         fitting = np.searchsorted(np.array(WINDOWS) * 1.5, lengths)
         self.window = np.minimum(fitting, len(WINDOWS) - 1)
+        self.runs = {}
+        for length, parts in grams.items():
+            run, number, at = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(run, kind="stable")
+            self.runs[length] = run[order], number[order], at[order]
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -161,7 +179,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _near(projected: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
-    """(first group, group behind the last, item number) of passages whose direction is close to an item's.
+    """(first group, group behind the last, piece number) of passages whose direction is close to that of an item's piece.
 
     ``projected`` has the latent sum of every group of ``GROUP`` content words; windows
     advance by a quarter of their length, one group at least.
@@ -180,14 +198,35 @@ def _near(projected: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]
                 yield at + i * step, at + i * step + span, int(chosen[j])
 
 
+def _sharing(words: Words, h: np.ndarray, known: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+    """(text, item number, word where the item would start) wherever a text shares a run of words with an item.
+
+    Starts of one text and item that lie closer than an eighth of the item are given once.
+    """
+    unknown, sizes = np.append(0, np.cumsum(~known)), np.array(items.words)
+    for length, (run, number, place) in items.runs.items():
+        at = np.flatnonzero(unknown[length:] == unknown[:-length]) if len(h) >= length else np.zeros(0, np.int64)
+        doc = np.searchsorted(words.first, at, side="right") - 1
+        inside = at + length <= words.first[doc + 1]
+        at, doc = at[inside], doc[inside]
+        grams = runs(h, length)[at]
+        low, high = np.searchsorted(run, grams), np.searchsorted(run, grams, side="right")
+        times = high - low
+        hit = np.repeat(low + times - np.cumsum(times), times) + np.arange(times.sum())
+        item, start = number[hit], np.repeat(at, times) - place[hit]
+        _, one = np.unique(np.stack([np.repeat(doc, times), item, start // (sizes[item] // 8 + 1)]), axis=1, return_index=True)
+        yield from zip(np.repeat(doc, times)[one].tolist(), item[one].tolist(), start[one].tolist())
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``overlap`` of every document that holds a benchmark item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; words are
     compared in lower case. ``overlap`` is the largest share of the
-    item's words that a passage has in the same order. Nulls and texts without words match
-    nothing; repeated rows of a document or an item give one row. Items are searched for in
-    blocks of a fixed number, each in one pass over the documents.
+    item's words that a passage has in the same order. A document that has all words of an item
+    in a row always counts, even where the item is a single common word. Nulls and texts without
+    words match nothing; repeated rows of a document or an item give one row. Items are searched
+    for in blocks of a fixed number, each in one pass over the documents.
     """
     docs = docs.select("doc_id", F.lower("text").alias("text"))
     vectors, idf = fit_space(docs)
@@ -216,12 +255,24 @@ def _search(docs: DataFrame, items: Items, vectors: np.ndarray) -> DataFrame:
             known = np.isin(h, items.vocabulary)  # other words match no item
             told, before = h[known].tolist(), np.append(0, np.cumsum(known))
             best: dict[tuple[int, int], float] = {}
-            for first, last, item in _near(_group_sums(vectors, content.features), items):
-                doc, size = int(owner[first]), items.words[item]
-                if best.get((doc, item)) == 1:
+            tried = set()
+
+            def candidates() -> Iterator[tuple[int, int, int, int]]:
+                for doc, item, begin in _sharing(words, h, known, items):
+                    yield doc, item, begin, begin + items.words[item]
+                for first, last, piece in _near(_group_sums(vectors, content.features), items):
+                    item, begin = int(items.piece[piece]), int(start[first] - items.offset[piece])
+                    yield int(owner[first]), item, begin, max(int(start[last]), begin + items.words[item])
+
+            for doc, item, begin, end in candidates():
+                size = items.words[item]
+                step = size // 8 + 1
+                place = doc, item, begin // step, end // step
+                if best.get((doc, item)) == 1 or place in tried:
                     continue
-                lead = max(words.first[doc], start[first] - size)
-                passage = told[before[lead] : before[min(words.first[doc + 1], start[last] + size)]]
+                tried.add(place)
+                lead = max(words.first[doc], begin - size)
+                passage = told[before[lead] : before[min(words.first[doc + 1], end + size)]]
                 passage = list(filter(items.masks[item].__contains__, passage))
                 if len(passage) < PARAPHRASED * size:
                     continue
