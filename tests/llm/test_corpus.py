@@ -193,6 +193,14 @@ def test_widespread_items_and_items_of_short_words_are_found(spark):
     assert _found_items(spark, texts, [spread, short]) == {*((i, 0) for i in range(100)), (100, 1)}
 
 
+def test_edited_copies_of_long_items_are_found(spark):
+    draw = random.Random(12)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    item = prose(600)
+    texts = [f"{prose(50)} {_edited(item)} {prose(50)}", *(prose(300) for _ in range(100))]
+    assert _found_items(spark, texts, [item]) == {(0, 0)}
+
+
 def test_likelihood_counts_and_base(docs, empty):
     from math import log10
 

@@ -2,7 +2,8 @@
 
 Passages of all documents are TF-IDF vectors over hashed words. A randomised
 singular value decomposition, summed over all tasks, gives a space of a few dozen
-dimensions in which passages and benchmark items are compared by cosine. Passages that share a few consecutive words with an item are
+dimensions in which passages and benchmark items are compared by cosine; long items
+are looked for in pieces. Passages that share a few consecutive words with an item are
 looked up as well, so that a copy is found whatever words it is made of. A passage
 close to an item is then read word by word: it counts as contaminated when it holds
 most of the item in order, or a good part of it together with the item's answer.
@@ -158,7 +159,7 @@ class Items:
                 run, at = np.unique(runs(own, length), return_index=True)
                 grams.setdefault(length, []).append((run, np.full(len(run), number), at))
                 content = np.flatnonzero((words.ends - words.starts)[words.first[i] : words.first[i + 1]] >= CONTENT_BYTES)
-                for part in [content] if len(content) else []:
+                for part in _pieces(content):
                     pieces.append((number, part[0]))
                     latent.append(vectors[_feature(own[part])].sum(axis=0))
                     lengths.append(len(part))
@@ -174,6 +175,15 @@ class Items:
             self.runs[length] = run[order], number[order], at[order]
 
 
+def _pieces(content: np.ndarray) -> list[np.ndarray]:
+    """An item's content words, cut into overlapping pieces of the longest window if they are many more."""
+    longest = WINDOWS[-1]
+    if len(content) <= 1.5 * longest:
+        return [content] if len(content) else []
+    starts = [*range(0, len(content) - longest, longest // 2), len(content) - longest]
+    return [content[at : at + longest] for at in starts]
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
