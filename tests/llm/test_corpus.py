@@ -215,6 +215,15 @@ def test_likelihood_counts_and_base(docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_long_words_count_in_full(spark):
+    draw = random.Random(6)
+    word = "".join(draw.choices("abcdefgh", k=4000))
+    texts = spark.createDataFrame([(0, "some words to learn from"), (1, word[:1000]), (2, word)], "doc_id long, text string")
+    for training in (F.col("doc_id") == 0, F.lit(False)):
+        score = {r["doc_id"]: r["score"] for r in language_model.score_texts(texts, training).collect()}
+        assert score[2] < 3 * score[1] < -900
+
+
 def test_spelling_probabilities_add_up():
     mixer = language_model.Mixer(np.random.default_rng(0).integers(0, 5, len(language_model.ORDERS) * 2 << language_model.SLOT_BITS).astype(float))
     assert (10 ** mixer.log10([bytes([b]) for b in range(256)])).sum() <= 1
