@@ -132,6 +132,21 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_single_link_between_large_groups(spark):
+    draw = random.Random(4)
+    base = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(400)]
+
+    def edited(words: list[str], name: str, places: list[int]) -> list[str]:
+        return [f"{name}{k}" if k in places else w for k, w in enumerate(words)]
+
+    other = edited(base, "other", range(3, 400, 50))
+    rows = [(200, base), (201, other)]
+    for i in range(60):  # five edits each: close to their own group, too far from the other
+        rows += [(first + i, edited(words, f"e{first + i}-", [x * 10 + 8 for x in draw.sample(range(39), 5)])) for first, words in ((0, base), (400, other))]
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(texts).collect()} == {0}
+
+
 def test_shards(docs, empty):
     rows = sharding.assign_shards(docs.union(docs), 5, ["doc_id"]).collect()
     assert sorted((r["slot"], r["shard"]) for r in rows) == [(k // 5, k % 5) for k in range(len(rows))]

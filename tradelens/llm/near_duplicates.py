@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.graph import components
@@ -122,7 +122,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents with equal sets are joined first and only one of them looks for
     others. Where a bucket's members still lie in different components after its star
     was confirmed, one member of each component forms the next star, picked anew in
-    every bucket, until no star brings a new link.
+    every bucket, until no star brings a new link. Members that then still meet another
+    component in a bucket are compared wherever their shingles leave a link possible, so
+    no link between documents that share a bucket is missed.
     """
     signed_docs = settled(docs.select("doc_id", "text").mapInArrow(
         _signed_rows, "doc_id long, n_shingles long, content binary, bands array<long>"), "doc_id")
@@ -142,6 +144,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = settled(_next_stars(entries, joined, turn), "a")
         more = settled(confirmed_pairs(pairs, docs), "a")
         if more.isEmpty():
+            more = settled(confirmed_pairs(settled(_unproven_pairs(entries, joined, docs), "a"), docs), "a")
+            joined = joined if more.isEmpty() else components(links.union(more))
             break
         links = links.union(more)
     leads = classes.join(joined, classes["lead"] == joined["node"], "left").select(
@@ -157,11 +161,44 @@ def _next_stars(entries: DataFrame, joined: DataFrame, turn: int) -> DataFrame:
     own = entries.join(joined, entries["lead"] == joined["node"], "left").select(
         "bucket", F.coalesce("component", "lead").alias("component"), draw.alias("pick"))
     picks = own.groupBy("bucket", "component").agg(F.min("pick").getField("lead").alias("a"))
-    hubs = picks.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "component"), "a")).getField("a").alias("b"),
+    hubs = picks.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "component", F.lit(turn)), "a")).getField("a").alias("b"),
                                        F.count(F.lit(1)).alias("parts")).where("parts > 1")
     return picks.join(hubs, "bucket").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text's shingles; ``spare`` is how many of them a similar text may lack."""
+    for block in blocks(batches, lower=True):
+        sets = shingle_sets(block)
+        sizes = np.array([len(s) for s in sets])
+        shingles = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), pa.array(signed(np.concatenate(sets))))
+        yield pa.record_batch({"lead": block.rows.column("lead"), "component": block.rows.column("component"), "size": pa.array(sizes, pa.int64()),
+                               "spare": pa.array(sizes - (PERCENT * sizes + 99) // 100, pa.int64()), "shingles": shingles})
+
+
+def _unproven_pairs(entries: DataFrame, joined: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs across components that may be similar, among documents that meet another component in a bucket.
+
+    With all shingles in one order, two similar texts share one of the first ``spare`` + 1 of
+    each. Shingles of a single component come first, as they can link nothing, then rare ones.
+    """
+    own = entries.join(joined, entries["lead"] == joined["node"], "left").select("bucket", "lead", F.coalesce("component", "lead").alias("component"))
+    several = own.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    rest = own.join(several, "bucket").select("lead", "component").distinct()
+    listed = docs.join(rest, F.col("doc_id") == F.col("lead")).select("lead", "component", "text").mapInArrow(
+        _listed, "lead long, component long, size long, spare long, shingles array<long>")
+    rows = settled(listed.select("lead", "component", "size", "spare", F.explode("shingles").alias("shingle")).distinct(), "shingle")
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = common.where("low < high").select("shingle", "times")
+    text = Window.partitionBy("lead", "size")
+    first = rows.join(common, "shingle").withColumn("place", F.row_number().over(text.orderBy("times", "shingle")) + F.col("size") - F.count(F.lit(1)).over(text))
+    first = settled(first.where("place <= spare + 1").select("shingle", "lead", "component", "size"), "shingle")
+    left, right = (first.select("shingle", *(F.col(name).alias(f"{c}_{name}") for name in ("lead", "component", "size"))) for c in "ab")
+    alike = (F.col("a_lead") > F.col("b_lead")) & (F.col("a_component") != F.col("b_component")) & (
+        100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
+    return left.join(right, "shingle").where(alike).select(F.col("a_lead").alias("a"), F.col("b_lead").alias("b")).distinct()
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its near-duplicate component; ``kept`` marks one document of each."""
     found = near_duplicates(corpus_table(spark, root, "documents"))
