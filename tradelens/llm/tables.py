@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,24 @@ def drawn(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*keys), F.lit(share)) == 0).orderBy(F.xxhash64(F.lit(1), *keys), *keys).limit(limit)
 
 
+def record_batches(rows: Iterable[tuple], schema: pa.Schema, chars: int = 4 << 20, count: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches of about ``chars`` characters of text or ``count`` rows."""
+    held: list[tuple] = []
+    size = 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str))
+        if size > chars or len(held) == count:
+            yield _batch(held, schema)
+            held, size = [], 0
+    if held:
+        yield _batch(held, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+
+
 ARRAY_PARTS = "part long, numbers binary"
 
 

@@ -61,6 +61,10 @@ class Block:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def texts(self) -> list[bytes]:
+        data, offsets = self.data.tobytes(), self.offsets.tolist()
+        return [data[a:b] for a, b in zip(offsets, offsets[1:])]
+
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", lower: bool = False) -> Iterator[Block]:
     for batch in batches:
