@@ -144,7 +144,7 @@ def test_edits_are_given_once_decided():
 @pytest.fixture(scope="module")
 def broken(spark):
     rows = [(1, 0, "user", "Hi."), (1, 1, "assistant", "Cut off"), (1, 5, "assistant", " \t"), (2, None, "user", "A?"), (2, 1, "user", "A?"),
-            (2, 1, "tool", "B."), (2, 2, None, None), (3, 0, "system", "S."), (None, 0, "user", "N! "), (5, 1, "user", "x."), (5, 1, "user", "x.")]
+            (2, 1, "tool", "B."), (2, 2, None, None), (3, 0, "system", "S."), (None, 0, "user", "N! "), (5, 1, "user", "x."), (5, 1, "user", "x.")]
     return spark.createDataFrame([(*row, "clash", "clash") for row in rows], TURNS)
 
 
