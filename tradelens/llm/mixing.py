@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.tables import corpus_table, settled
 
 MAX_REPEATS = 3
+SEED = 29
 BLOCKS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,12 +52,17 @@ def source_targets(sources: DataFrame, budget: Column, max_repeats: int = MAX_RE
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 29, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def ticket(seed: int = SEED) -> Column:
+    """A document's place in its queue, drawn from its identifier and text."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.crc32(F.col("text").cast("binary")))
+
+
+def mix_sources(docs: DataFrame, seed: int = SEED, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each document, for a budget as large as the corpus.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``. Returns ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target``, ``copies`` and ``finish``, the
-    virtual time of the first copy; sort by it to send the mix. A null source is a
+    ``size`` (words), ``source_size``, ``target``, ``copies``, ``finish``, the virtual time
+    of the first copy, and ``ticket``; sort by ``finish`` to send the mix. A null source is a
     source of its own; a null or blank text has size 0 and is never taken. The order
     inside a source comes from a seeded hash of the identifier, so reruns agree; rows
     equal in identifier and size are interchangeable.
@@ -64,8 +70,7 @@ def mix_sources(docs: DataFrame, seed: int = 29, max_repeats: int = MAX_REPEATS)
     A source may hold any share of the rows: its queue is cut into blocks by the top
     bits of the hash, and only block totals are summed across blocks.
     """
-    turn = F.xxhash64(F.lit(seed), F.col("doc_id"), F.crc32(F.col("text").cast("binary")))
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), turn.alias("_turn"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), ticket(seed).alias("_turn"))
     rows = settled(rows.withColumn("_block", F.shiftrightunsigned("_turn", 52)), "source", "_block")
 
     totals = rows.groupBy("source", "_block").agg(F.sum("size").alias("_words"))
@@ -80,7 +85,7 @@ def mix_sources(docs: DataFrame, seed: int = 29, max_repeats: int = MAX_REPEATS)
     within = Window.partitionBy("source", "_block").orderBy("_turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     queued = rows.withColumn("_sent", F.sum("size").over(within))
     queued = queued.join(starts, same(queued, starts, "source", "_block")).select(
-        queued["doc_id"], queued["source"], "size", "source_size", "target", (F.col("_start") + F.col("_sent")).alias("_sent"))
+        queued["doc_id"], queued["source"], "size", "source_size", "target", "_turn", (F.col("_start") + F.col("_sent")).alias("_sent"))
     # A copy is taken if the target lies beyond its middle, so each source ends within half a document of its target.
     middle = F.col("_sent") - F.col("size") / 2
     copies = F.floor((F.col("target") - middle) / F.col("source_size")) + 1
@@ -88,6 +93,7 @@ def mix_sources(docs: DataFrame, seed: int = 29, max_repeats: int = MAX_REPEATS)
         "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_repeats), copies))).otherwise(0).cast("int").alias("copies"),
         F.when(F.col("target") > 0, F.col("_sent") / F.col("target")).alias("finish"),
+        F.col("_turn").alias("ticket"),
     )
 
 

@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.graph import components
-from tradelens.llm.tables import corpus_table, settled
+from tradelens.llm.tables import corpus_table, saved
 from tradelens.llm.text import Block, Words, blocks, mixed, runs, signed
 
 SHINGLE = 5
 BANDS, BAND_BINS = 40, 5
 BINS = BANDS * BAND_BINS
 PERCENT = 75
+TILE_SHINGLES = 1 << 20
+SPREAD = 4.5
 _LENDERS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
 
 
@@ -101,9 +103,22 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _kept(df: DataFrame, *_: str) -> DataFrame:
+    return saved(df)
+
+
+def _texts_of(docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents named by the one column of ``leads``.
+
+    The list has a size that Spark knows: while it is short, no other text is shuffled.
+    """
+    named = saved(leads.toDF("lead").distinct())
+    return docs.select("doc_id", "text").join(named, F.col("doc_id") == F.col("lead"), "left_semi")
+
+
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the candidate pairs ``a``, ``b`` that are similar enough."""
-    texts = docs.select("doc_id", "text")
+    texts = _texts_of(docs, pairs.select("a").union(pairs.select("b")))
     left, right = (texts.select(F.col("doc_id").alias(f"{c}_id"), F.col("text").alias(f"{c}_text")) for c in "ab")
     held = pairs.join(left, F.col("a") == F.col("a_id")).select("a", "b", "a_text")
     held = held.join(right, F.col("b") == F.col("b_id")).select("a", "b", "a_text", "b_text")
@@ -123,34 +138,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     others. Where a bucket's members still lie in different components after its star
     was confirmed, one member of each component forms the next star, picked anew in
     every bucket, until no star brings a new link. Members that then still meet another
-    component in a bucket are compared wherever their shingles leave a link possible, so
-    no link between documents that share a bucket is missed.
+    component in a bucket are compared with each other in tiles. There a pair is left out if
+    its signatures agree less than 4.5 standard deviations below the required similarity, which
+    three in a million links at the very limit do; every other link between documents that
+    share a bucket is found.
     """
-    signed_docs = settled(docs.select("doc_id", "text").mapInArrow(
-        _signed_rows, "doc_id long, n_shingles long, content binary, bands array<long>"), "doc_id")
-    classes = settled(
-        signed_docs.where("content is not null and doc_id is not null").groupBy("content")
-        .agg(F.min("doc_id").alias("lead"), F.first("bands").alias("bands")), "lead")
-    entries = classes.select("lead", F.explode("bands").alias("bucket"))
+    signed_docs = saved(docs.select("doc_id", "text").mapInArrow(
+        _signed_rows, "doc_id long, n_shingles long, content binary, bands array<long>"))
+    classes = saved(
+        signed_docs.where("content is not null and doc_id is not null").groupBy("content", F.col("n_shingles").alias("size"))
+        .agg(F.min("doc_id").alias("lead"), F.first("bands").alias("bands")))
+    entries = classes.select("lead", "size", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("lead").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    entries = settled(entries.join(shared, "bucket").select("bucket", "lead", "hub"), "lead")
+    entries = saved(entries.join(shared, "bucket").select("bucket", "lead", "size", "hub"))
 
     pairs = entries.where("lead <> hub").select(F.col("lead").alias("a"), F.col("hub").alias("b")).distinct()
-    links = settled(confirmed_pairs(settled(pairs, "a"), docs), "a")
+    links = saved(confirmed_pairs(saved(pairs), docs))
     turn = 0
     while True:
-        joined = components(links)
+        joined = components(links, _kept)
         turn += 1
-        pairs = settled(_next_stars(entries, joined, turn), "a")
-        more = settled(confirmed_pairs(pairs, docs), "a")
+        pairs = saved(_next_stars(entries, joined, turn))
+        more = saved(confirmed_pairs(pairs, docs))
         if more.isEmpty():
-            more = settled(confirmed_pairs(settled(_unproven_pairs(entries, joined, docs), "a"), docs), "a")
-            joined = joined if more.isEmpty() else components(links.union(more))
+            more = saved(_links_in_tiles(entries, joined, docs))
+            joined = joined if more.isEmpty() else components(links.union(more), _kept)
             break
         links = links.union(more)
     leads = classes.join(joined, classes["lead"] == joined["node"], "left").select(
         F.col("content").alias("_content"), F.coalesce("component", "lead").alias("component_id"))
-    leads = settled(leads, "component_id")
+    leads = saved(leads)
     return signed_docs.join(leads, F.col("content") == F.col("_content"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -167,36 +184,69 @@ def _next_stars(entries: DataFrame, joined: DataFrame, turn: int) -> DataFrame:
 
 
 def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every text's shingles; ``spare`` is how many of them a similar text may lack."""
+    """Each document's tiles with its shingles in place of its text."""
     for block in blocks(batches, lower=True):
-        sets = shingle_sets(block)
-        sizes = np.array([len(s) for s in sets])
-        shingles = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), pa.array(signed(np.concatenate(sets))))
-        yield pa.record_batch({"lead": block.rows.column("lead"), "component": block.rows.column("component"), "size": pa.array(sizes, pa.int64()),
-                               "spare": pa.array(sizes - (PERCENT * sizes + 99) // 100, pa.int64()), "shingles": shingles})
-
-
-def _unproven_pairs(entries: DataFrame, joined: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs across components that may be similar, among documents that meet another component in a bucket.
-
-    With all shingles in one order, two similar texts share one of the first ``spare`` + 1 of
-    each. Shingles of a single component come first, as they can link nothing, then rare ones.
+        shingles = pa.array([own.tobytes() for own in shingle_sets(block)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*block.rows.select(["lead", "component", "part", "tiles"]).columns, shingles],
+                                         ["lead", "component", "part", "tiles", "shingles"])
+
+
+def _linked(tile: pa.Table) -> pa.Table:
+    """Links that join the components of a tile, one for each two that meet."""
+    leads, component, part = (tile.column(name).to_numpy().copy() for name in ("lead", "component", "part"))
+    sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in tile.column("shingles")]
+    sizes = np.array([len(own) for own in sets])
+    bins = (signatures(sets) & np.uint64(0xFF)).astype(np.uint8)
+    several = part.min() != part.max()
+    links = []
+    for i in range(len(sets) - 1):
+        fits = (component[i + 1 :] != component[i]) & (100 * np.minimum(sizes[i + 1 :], sizes[i]) >= PERCENT * np.maximum(sizes[i + 1 :], sizes[i]))
+        others = i + 1 + np.flatnonzero(fits & (part[i + 1 :] != part[i]) if several else fits)
+        share = PERCENT / 100
+        least = share - SPREAD * np.sqrt(share * (1 - share) / np.minimum(BINS, sizes[others]))
+        agree = (bins[others] == bins[i]).mean(axis=1)
+        for j in others[np.argsort(-agree)][: np.count_nonzero(agree >= least.min(initial=1))].tolist():
+            if component[i] == component[j]:
+                continue
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * both >= PERCENT * (sizes[i] + sizes[j] - both):
+                links.append((leads[i], leads[j]))
+                component[component == component[j]] = component[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_tiles(entries: DataFrame, joined: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between components that still meet in a bucket.
+
+    Components that meet, directly or through others, form a cluster. Its documents are dealt into
+    parts of bounded size, and each two parts are compared in a task of their own. A component too
+    large for one part has parts to itself, which need no comparison with each other: a large group of
+    copies beside a few others costs no more than its size.
     """
-    own = entries.join(joined, entries["lead"] == joined["node"], "left").select("bucket", "lead", F.coalesce("component", "lead").alias("component"))
-    several = own.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    rest = own.join(several, "bucket").select("lead", "component").distinct()
-    listed = docs.join(rest, F.col("doc_id") == F.col("lead")).select("lead", "component", "text").mapInArrow(
-        _listed, "lead long, component long, size long, spare long, shingles array<long>")
-    rows = settled(listed.select("lead", "component", "size", "spare", F.explode("shingles").alias("shingle")).distinct(), "shingle")
-    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
-    common = common.where("low < high").select("shingle", "times")
-    text = Window.partitionBy("lead", "size")
-    first = rows.join(common, "shingle").withColumn("place", F.row_number().over(text.orderBy("times", "shingle")) + F.col("size") - F.count(F.lit(1)).over(text))
-    first = settled(first.where("place <= spare + 1").select("shingle", "lead", "component", "size"), "shingle")
-    left, right = (first.select("shingle", *(F.col(name).alias(f"{c}_{name}") for name in ("lead", "component", "size"))) for c in "ab")
-    alike = (F.col("a_lead") > F.col("b_lead")) & (F.col("a_component") != F.col("b_component")) & (
-        100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
-    return left.join(right, "shingle").where(alike).select(F.col("a_lead").alias("a"), F.col("b_lead").alias("b")).distinct()
+    own = entries.join(joined, entries["lead"] == joined["node"], "left").select("bucket", "lead", "size", F.coalesce("component", "lead").alias("component"))
+    several = own.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = saved(own.join(several, "bucket").select("lead", "size", "component", "low").distinct())
+    clusters = components(rest.select(F.col("component").alias("a"), F.col("low").alias("b")), _kept).toDF("node", "cluster")
+    members = rest.select("lead", "size", "component").distinct().join(clusters, F.col("component") == F.col("node")).drop("node")
+
+    large = F.when(F.sum("size").over(Window.partitionBy("cluster", "component")) > TILE_SHINGLES, F.col("component")).otherwise(-1)
+    members = saved(members.withColumn("group", large))
+    parts = members.groupBy("cluster", "group").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("parts"))
+    members = members.join(parts, ["cluster", "group"]).withColumn(
+        "part", F.xxhash64("group", F.pmod(F.xxhash64(F.when(F.col("group") < 0, F.col("component")).otherwise(F.col("lead"))), "parts")))
+    dealt = members.select("cluster", "group", "part").distinct()
+    left, right = (dealt.select("cluster", F.col("group").alias(f"{c}_group"), F.col("part").alias(c)) for c in "xy")
+    pairs = left.join(right, "cluster").where("x <= y and (x_group < 0 or x_group <> y_group)")
+    tiles = pairs.select("cluster", F.explode(F.array_distinct(F.array("x", "y"))).alias("part"), F.struct("x", "y").alias("tile"))
+    tiles = tiles.groupBy("cluster", "part").agg(F.collect_list("tile").alias("tiles"))
+    members = saved(members.join(tiles, ["cluster", "part"]).select("lead", "component", "part", F.transform(
+        "tiles", lambda tile: F.struct("cluster", tile["x"].alias("x"), tile["y"].alias("y"))).alias("tiles")))
+
+    texts = _texts_of(docs, members.select("lead"))
+    listed = texts.join(members, F.col("doc_id") == F.col("lead")).select("lead", "component", "part", "tiles", "text").mapInArrow(
+        _listed, "lead long, component long, part long, tiles array<struct<cluster: long, x: long, y: long>>, shingles binary")
+    return listed.withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("tile").applyInArrow(_linked, "a long, b long")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -107,8 +107,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
     return model["bias"], np.frombuffer(model["weights"], np.float32)
 
 
-def score_quality(docs: DataFrame, model: tuple[float, np.ndarray], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``score``, the probability of label 1.
+def score_quality(docs: DataFrame, model: tuple[float, np.ndarray], keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and the probability of label 1 as ``name``, which no kept column has.
 
     Only ``text`` is looked at, whole. A null or blank text gets the model's bias.
     """
@@ -122,12 +122,12 @@ def score_quality(docs: DataFrame, model: tuple[float, np.ndarray], keep: list[s
             for i in np.flatnonzero(np.diff(first)):
                 index, count = np.unique(found[first[i] : first[i + 1]], return_counts=True)
                 scores[i] += weights[index] @ count / np.sqrt((count * count).sum())
-            columns = [block.rows.column(name) for name in keep]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(_sigmoid(scores))], [*keep, "score"])
+            columns = [block.rows.column(column) for column in keep]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(_sigmoid(scores))], [*keep, name])
 
     read = docs.select(*dict.fromkeys([*keep, "text"]))
     kept = docs.select(*keep).schema
-    return read.mapInArrow(score, kept.add("score", "double"))
+    return read.mapInArrow(score, kept.add(name, "double"))
 
 
 def hashed_fold(folds: int) -> Column:

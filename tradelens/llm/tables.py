@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +29,17 @@ def settled(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(*keys).checkpoint()
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder as a table of its own and read again.
+
+    For computations of many rounds. A checkpoint keeps the size that Spark estimated for its plan,
+    and these estimates multiply with every join; a table has its real size, by which Spark chooses joins.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def drawn(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     """A sample of at most ``limit`` rows by a hash of their keys, the same in every run.
 
