@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.decontamination import find_benchmark_items
-from tradelens.llm.mixing import mix_sources
+from tradelens.llm.mixing import mix_sources, ticket
 from tradelens.llm.near_duplicates import near_duplicates
 from tradelens.llm.quality import THRESHOLD, fit_quality, score_quality
 from tradelens.llm.sharding import assign_shards
@@ -24,14 +24,14 @@ SHARDS = 16
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = corpus_table(spark, sf_dir, "labels").withColumnRenamed("quality", "label")
-    scored = score_quality(docs, fit_quality(docs, labels), docs.columns)
-    return scored.where(F.col("score") >= THRESHOLD).select(docs.columns)
+    scored = score_quality(docs, fit_quality(docs, labels), docs.columns, "_quality")
+    return scored.where(F.col("_quality") >= THRESHOLD).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest identifier of each near-duplicate component."""
+    """Keep the document with the smallest identifier of each near-duplicate component, once."""
     repeats = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = mix_sources(docs).where("copies > 0").select(F.col("ticket").alias("_ticket"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return docs.withColumn("_own", ticket()).join(copies, F.col("_own") == F.col("_ticket")).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
