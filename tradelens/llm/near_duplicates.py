@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document. Documents without an identifier are returned without a component.
 
     Documents with equal sets are joined first and only one of them looks for
-    others. Where a bucket's members still lie in different components after its star
+    others, first at the centre of one of its buckets. Where a bucket's members still lie in different components after its star
     was confirmed, one member of each component forms the next star, picked anew in
     every bucket, until no star brings a new link. Members that then still meet another
     component in a bucket are compared with each other in tiles. There a pair is left out if
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.min("lead").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     entries = saved(entries.join(shared, "bucket").select("bucket", "lead", "size", "hub"))
 
-    pairs = entries.where("lead <> hub").select(F.col("lead").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = entries.where("lead <> hub").groupBy(F.col("lead").alias("a")).agg(F.min("hub").alias("b"))
     links = saved(confirmed_pairs(saved(pairs), docs))
     turn = 0
     while True:
