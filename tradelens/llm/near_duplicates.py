@@ -27,6 +27,7 @@ SHINGLE = 5
 BANDS, BAND_BINS = 40, 5
 BINS = BANDS * BAND_BINS
 PERCENT = 75
+STARS = 3  # rounds of stars before what is left is compared in tiles
 TILE_SHINGLES = 1 << 20
 SPREAD = 4.5
 _LENDERS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -137,7 +138,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents with equal sets are joined first and only one of them looks for
     others, first at the centre of one of its buckets. Where a bucket's members still lie in different components after its star
     was confirmed, one member of each component forms the next star, picked anew in
-    every bucket, until no star brings a new link. Members that then still meet another
+    every bucket, for three rounds at most. Members that then still meet another
     component in a bucket are compared with each other in tiles. There a pair is left out if
     its signatures agree less than 4.5 standard deviations below the required similarity, which
     three in a million links at the very limit do; every other link between documents that
@@ -154,17 +155,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = entries.where("lead <> hub").groupBy(F.col("lead").alias("a")).agg(F.min("hub").alias("b"))
     links = saved(confirmed_pairs(saved(pairs), docs))
-    turn = 0
-    while True:
-        joined = components(links, _kept)
-        turn += 1
-        pairs = saved(_next_stars(entries, joined, turn))
-        more = saved(confirmed_pairs(pairs, docs))
+    joined = components(links, _kept)
+    for turn in range(STARS):
+        more = saved(confirmed_pairs(saved(_next_stars(entries, joined, turn)), docs))
         if more.isEmpty():
-            more = saved(_links_in_tiles(entries, joined, docs))
-            joined = joined if more.isEmpty() else components(links.union(more), _kept)
             break
         links = links.union(more)
+        joined = components(links, _kept)
+    more = saved(_links_in_tiles(entries, joined, docs))
+    if not more.isEmpty():
+        joined = components(links.union(more), _kept)
     leads = classes.join(joined, classes["lead"] == joined["node"], "left").select(
         F.col("content").alias("_content"), F.coalesce("component", "lead").alias("component_id"))
     leads = saved(leads)
