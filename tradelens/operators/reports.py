@@ -10,6 +10,8 @@ lists passes with the parameter text in the first cell's ``title``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -205,14 +207,38 @@ def pass_row_ok(row: Column) -> Column:
     return ok
 
 
-def report_checks(grid: DataFrame) -> DataFrame:
-    """Per complete report: whether it has detail rows and whether every one of them is usable."""
+def _checks() -> dict[str, Column]:
+    """Whether a grid has tables, has detail rows, and whether every one of them is usable."""
     rows = F.slice(F.coalesce(table(F.col("grid"), 1), F.array()), 2, 1 << 30)
     row_ok = F.when(
         F.col("kind") == "backtest", F.forall(rows, lambda r: event_row_ok(r.getField("cells")))
     ).when(F.col("kind") == "optimization", F.forall(rows, pass_row_ok)).otherwise(F.lit(True))
-    return grid.select("path", "kind", (F.size(rows) > 0).alias("has_rows"), row_ok.alias("rows_ok"),
-                       F.exists("grid", lambda t: F.size(t) > 0).alias("has_tables"))
+    return {"has_rows": F.size(rows) > 0, "rows_ok": row_ok, "has_tables": F.exists("grid", lambda t: F.size(t) > 0)}
+
+
+def report_checks(grid: DataFrame) -> DataFrame:
+    """Per complete report: whether it has detail rows and whether every one of them is usable."""
+    return grid.select("path", "kind", *(check.alias(name) for name, check in _checks().items()))
+
+
+def _reject_reason(length: Column, has_tables: Column, has_rows: Column, rows_ok: Column) -> Column:
+    return (
+        F.when(length == 0, F.lit("empty"))
+        .when(~F.coalesce(has_tables, F.lit(False)), F.lit("truncated"))
+        .when(~has_rows, F.lit("no_rows"))
+        .when(~rows_ok, F.lit("bad_row"))
+    )
+
+
+def judged_reports(parsed: DataFrame) -> DataFrame:
+    """Parsed report files with the ``reason`` to reject each, null for usable ones; see ``usable_reports``."""
+    return parsed.select("path", "kind", "grid", _reject_reason(F.col("length"), **_checks()).alias("reason"))
+
+
+def rejected_reports(judged: DataFrame) -> DataFrame:
+    """The rejected ones of judged reports, in the shape of ``usable_reports``."""
+    return judged.where("reason is not null").select(
+        "path", F.lit("report_files").alias("source"), "kind", F.lit("rejected").alias("status"), "reason")
 
 
 def report_order_events(grid: DataFrame) -> DataFrame:
@@ -271,6 +297,17 @@ def run_reconcile(headline: DataFrame, events: DataFrame, kept_paths: DataFrame)
     )
 
 
+def _complete_pass() -> Column:
+    """Whether an extracted pass has its parameter text and every metric."""
+    return reduce(Column.__and__, (F.col(name).isNotNull() for name in ("params_text", *PASS_METRICS)))
+
+
+def usable_passes(passes: DataFrame) -> DataFrame:
+    """Extracted passes of the reports that are complete as a whole."""
+    broken = passes.where(~_complete_pass()).select("report_path").distinct()
+    return passes.join(broken, "report_path", "left_anti")
+
+
 def usable_reports(files: DataFrame, grid: DataFrame, passes: DataFrame) -> DataFrame:
     """Whether each report is used whole or rejected, with the first reason that applies.
 
@@ -283,17 +320,11 @@ def usable_reports(files: DataFrame, grid: DataFrame, passes: DataFrame) -> Data
     from_files = files.select("path", "length").join(checks, "path", "left").select(
         "path",
         F.lit("report_files").alias("source"),
-        F.when(F.col("length") == 0, F.lit("empty"))
-        .when(~F.coalesce("has_tables", F.lit(False)), F.lit("truncated"))
-        .when(~F.col("has_rows"), F.lit("no_rows"))
-        .when(~F.col("rows_ok"), F.lit("bad_row")).alias("reason"),
+        _reject_reason(*map(F.col, ("length", "has_tables", "has_rows", "rows_ok"))).alias("reason"),
     )
-    complete = F.col("params_text").isNotNull()
-    for m in PASS_METRICS:
-        complete = complete & F.col(m).isNotNull()
     from_passes = (
         passes.dropDuplicates(["report_path", "pass_no"])
-        .groupBy("report_path").agg(F.bool_and(complete).alias("ok"))
+        .groupBy("report_path").agg(F.bool_and(_complete_pass()).alias("ok"))
         .select(
             F.col("report_path").alias("path"),
             F.lit("opt_passes").alias("source"),

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions.paths import report_kind
 from tradelens.operators import reports as ops
 from tradelens.operators import trades as trade_ops
 from tradelens.session import job_output
 from tradelens.sources import reports as src
 from tradelens.sources import tables
-from tradelens.sources.sinks import checkpointed, write_and_read, write_table
+from tradelens.sources.sinks import checkpointed, write_table
+from tradelens.sources.store import RunStore
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -50,12 +52,6 @@ def usable_reports(spark: SparkSession, root: str, out: str | None = None) -> Da
     return verdicts
 
 
-def kept_paths(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    verdicts = ops.usable_reports(files, src.report_grid(files), tables.opt_passes(spark, root))
-    return verdicts.where(F.col("status") == "kept").select("path")
-
-
 def report_order_events(spark: SparkSession, root: str) -> DataFrame:
     """Order events of the backtest reports that are used whole."""
     grid = _grid(spark, root)
@@ -79,36 +75,57 @@ def run_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole backtest job, from report files to per-run header, trades and summaries.
+    """Whole backtest job over the landed report files; see ``analyse_backtests``."""
+    return analyse_backtests(judge_files(_files(spark, root), "backtest"), out or job_output(spark, "backtest_report_job", root))
+
+
+def judge_files(files: DataFrame, *kinds: str) -> DataFrame:
+    """Report files of these kinds, parsed once, each with its grid and the reason to reject it, if any."""
+    return checkpointed(ops.judged_reports(src.parsed_reports(files.where(report_kind(F.col("path")).isin(*kinds)))))
 
-    Decodes UTF-8 and cp932 reports, quarantines rejected ones with their
-    reason, and writes per run: the header as metric/value rows, the trades
+
+def analyse_backtests(reports: DataFrame, out: str) -> DataFrame:
+    """From the backtests among judged reports to per-run header, trades and summaries below ``out``.
+
+    Quarantines rejected ones with their reason, and writes per run: the header as metric/value rows, the trades
     with every derived column, and the year and month summaries. Returns the
-    monthly summaries. A rerun replaces only the runs it reads.
+    monthly summaries of the runs read. A rerun replaces all earlier results of
+    the runs it reads, also where a report is now rejected, and no others.
     """
-    out = out or job_output(spark, "backtest_report_job", root)
-    files = _files(spark, root)
-    grid = src.report_grid(files)
-    verdicts = ops.usable_reports(files, grid, files.sparkSession.createDataFrame([], tables_schema_passes()))
-    write_table(
-        verdicts.where((F.col("status") == "rejected") & (F.col("kind") == "backtest")),
-        f"{out}/rejected", partition_by=["source"], replace_all=True,
-    )
-    kept = ops.report_checks(grid).where(F.col("has_rows") & F.col("rows_ok")).select("path")
-    usable = checkpointed(grid.join(kept, "path", "left_semi"))
-    header = ops.summary_long(ops.backtest_summary(usable)).withColumnRenamed("path", "run_id")
-    write_table(header, f"{out}/header", partition_by=["run_id"], sort_by=["position"])
-    events = ops.report_order_events(usable)
-    trades = trade_ops.full_trades(events)
-    runs = kept.select(F.col("path").alias("run_id"))
-    written = write_and_read(trades, f"{out}/trades", partition_by=["run_id"], sort_by=["order_no"]).join(
-        runs, "run_id", "left_semi"
-    )
-    write_table(trade_ops.summarise(written, "year"), f"{out}/summary_year", partition_by=["run_id"])
-    monthly = write_and_read(trade_ops.summarise(written, "month"), f"{out}/summary_month", partition_by=["run_id"])
-    return monthly.join(runs, "run_id", "left_semi")
-
-
-def tables_schema_passes() -> str:
-    cols = tables.TABLE_COLUMNS["opt_passes"]
-    return ", ".join(f"{name} {typ}" for name, typ in cols)
+    store = RunStore(reports.sparkSession, out)
+    judged = reports.where("kind = 'backtest'")
+    store.write("rejected", ops.rejected_reports(judged).withColumnRenamed("path", "run_id"), "run_id")
+    usable = judged.where("reason is null")
+    store.write("header", ops.summary_long(ops.backtest_summary(usable)).withColumnRenamed("path", "run_id"), "run_id", sort_by=["position"])
+    trades = store.write("trades", trade_ops.full_trades(ops.report_order_events(usable)), "run_id", sort_by=["order_no"])
+    store.write("summary_year", trade_ops.summarise(trades, "year"), "run_id")
+    monthly = store.write("summary_month", trade_ops.summarise(trades, "month"), "run_id")
+    store.commit(judged.select("path"))
+    return monthly
+
+
+def store_reports(files: DataFrame, out: str) -> DataFrame:
+    """Trades of usable backtests, passes of usable optimizations and rejected reports, kept in one store.
+
+    Call it again with reports that were redone: whatever is stored for their paths is replaced, and
+    nothing else. Returns what the store then holds, one row per report: ``path``, ``kind``, ``status``
+    (kept or rejected), ``reason``, ``n_rows`` (trades or passes) and their total ``profit``, null if
+    rejected. Files of neither kind are left out.
+    """
+    store = RunStore(files.sparkSession, out)
+    judged = judge_files(files, "backtest", "optimization")
+    usable = judged.where("reason is null")
+    stored = {
+        "reports": (judged.select("path", "kind", "reason"), "path"),
+        "trades": (trade_ops.assemble_trades(ops.report_order_events(usable)), "run_id"),
+        "passes": (ops.optimization_passes(usable), "report_path"),
+    }
+    for name, (rows, run) in stored.items():
+        store.write(name, rows, run)
+    store.commit(judged.select("path"))
+    reports, trades, passes = (store.read(name, rows.schema, run).withColumnRenamed(run, "path") for name, (rows, run) in stored.items())
+    sums = trades.select("path", "profit").unionByName(passes.select("path", "profit")).groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("profit").alias("profit"))
+    return reports.join(sums, "path", "left").select(
+        "path", "kind", F.when(F.col("reason").isNull(), "kept").otherwise("rejected").alias("status"), "reason",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "profit")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tradelens.operators import reports as report_ops
 from tradelens.operators import runs as run_ops
 from tradelens.operators import sweep as ops
+from tradelens.plans.reports import judge_files
 from tradelens.session import job_output
 from tradelens.sources import reports as report_src
 from tradelens.sources import tables
-from tradelens.sources.sinks import checkpointed, write_and_read, write_table
+from tradelens.sources.sinks import checkpointed, write_table
+from tradelens.sources.store import RunStore
 
 
 def _parsed_passes(spark: SparkSession, root: str) -> DataFrame:
@@ -126,49 +128,53 @@ def param_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def _write_sweeps(store: RunStore, passes: DataFrame, rejected: DataFrame, reports: DataFrame, swept: DataFrame, specs: DataFrame) -> DataFrame:
+    """Write detail and summary of each sweep; all sweeps that ``reports`` belong to are replaced."""
+    def with_sweep(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sweep", F.concat_ws("-", *ops.SWEEP_KEYS))
 
-def _sweep_job(spark: SparkSession, root: str, passes: DataFrame, verdicts: DataFrame, out: str,
-               source: str) -> DataFrame:
-    write_table(
-        verdicts.where((F.col("status") == "rejected") & (F.col("source") == source)),
-        f"{out}/rejected", partition_by=["source"],
-    )
-    usable = _usable(passes, verdicts.where(F.col("source") == source))
-    sweep = checkpointed(ops.sweep_passes(usable, _swept(spark, root)))
-    detail = ops.pass_detail_from(sweep, _specs(spark, root))
-    write_table(detail, f"{out}/pass_detail", partition_by=["ea", "symbol", "timeframe"])
-    summary = write_and_read(
-        ops.param_summary(sweep), f"{out}/param_summary", partition_by=["ea", "symbol", "timeframe"], sort_by=["idx"]
-    )
-    sweeps = sweep.select(*ops.SWEEP_KEYS).distinct()
-    return summary.join(sweeps, ops.SWEEP_KEYS, "left_semi")
+    store.write("rejected", with_sweep(ops.with_sweep_keys(rejected.withColumnRenamed("path", "report_path"))), "sweep")
+    sweep = checkpointed(ops.sweep_passes(passes, swept))
+    store.write("pass_detail", with_sweep(ops.pass_detail_from(sweep, specs)), "sweep")
+    summary = store.write("param_summary", with_sweep(ops.param_summary(sweep)), "sweep", sort_by=["idx"])
+    store.commit(with_sweep(ops.with_sweep_keys(reports.toDF("report_path"))).select("sweep"))
+    return summary.drop("sweep")
 
 
 def sweep_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole sweep job over optimization report files (extracted passes are not read).
+    """Whole sweep job over the landed report files (extracted passes are not read); see ``analyse_sweeps``."""
+    out = out or job_output(spark, "sweep_report_job", root)
+    reports = judge_files(tables.report_files(spark, root), "optimization")
+    return analyse_sweeps(reports, tables.param_files(spark, root), _specs(spark, root), out)
+
+
+def analyse_sweeps(reports: DataFrame, param_files: DataFrame, specs: DataFrame, out: str) -> DataFrame:
+    """From the optimizations among judged reports to the parameter summary of each sweep, below ``out``.
 
     Reads headers and passes of the reports, quarantines rejected windows with
     their reason, writes the header table, the pass detail and the parameter
-    summary per sweep. Inputs are only read, never moved or deleted.
+    summary per sweep, and returns the summary. A rerun replaces all earlier results of
+    the sweeps whose reports it reads. Inputs are only read, never moved or deleted.
     """
-    out = out or job_output(spark, "sweep_report_job", root)
-    files = tables.report_files(spark, root)
-    grid = report_src.report_grid(files)
-    empty_passes = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in tables.TABLE_COLUMNS["opt_passes"]))
-    verdicts = report_ops.usable_reports(files, grid, empty_passes)
-    write_table(report_ops.optimization_header(grid), f"{out}/header")
-    passes = ops.union_passes(empty_passes, report_ops.optimization_passes(grid))
-    return _sweep_job(spark, root, passes, verdicts, out, "report_files")
+    spark = reports.sparkSession
+    store = RunStore(spark, out)
+    judged = reports.where("kind = 'optimization'")
+    header = ops.with_sweep_keys(report_ops.optimization_header(judged).withColumnsRenamed({"path": "report_path", "symbol": "header_symbol"}))
+    store.write("header", header.withColumn("sweep", F.concat_ws("-", *ops.SWEEP_KEYS)), "sweep")
+    no_passes = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in tables.TABLE_COLUMNS["opt_passes"]))
+    passes = ops.union_passes(no_passes, report_ops.optimization_passes(judged.where("reason is null")))
+    return _write_sweeps(store, passes, report_ops.rejected_reports(judged), judged.select("path"), ops.swept_params(param_files), specs)
 
 
 def passes_sweep_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole sweep job over extracted passes (report files are not read)."""
-    out = out or job_output(spark, "passes_sweep_job", root)
+    """Whole sweep job over extracted passes (report files are not read); a rerun replaces the sweeps it reads."""
+    store = RunStore(spark, out or job_output(spark, "passes_sweep_job", root))
     extracted = tables.opt_passes(spark, root)
     empty_files = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in tables.TABLE_COLUMNS["report_files"]))
     verdicts = report_ops.usable_reports(empty_files, report_src.report_grid(empty_files), extracted)
     passes = ops.union_passes(extracted, spark.createDataFrame([], extracted.schema))
-    return _sweep_job(spark, root, passes, verdicts, out, "opt_passes")
+    return _write_sweeps(store, _usable(passes, verdicts), verdicts.where("status = 'rejected'"), verdicts.select("path"),
+                         _swept(spark, root), _specs(spark, root))
 
 
 def param_plateau(spark: SparkSession, root: str) -> DataFrame:

@@ -104,16 +104,20 @@ def tracker_quarantine(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def tracker_edge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole entry-validation job: edge ratios of the three groupings, matrices and distributions.
+    """Whole entry-validation job over the landed tracker log; see ``analyse_entries``."""
+    return analyse_entries(_log(spark, root), out or job_output(spark, "tracker_edge_job", root))
+
+
+def analyse_entries(log: DataFrame, out: str) -> DataFrame:
+    """From tracker logs to edge ratios of the three groupings, matrices and distributions, below ``out``.
 
     Writes, partitioned by run: the long edge-ratio table, the edge-ratio
     matrices with order counts, and the profit distributions for all orders,
     per entry year and per entry hour. The log rows tagged with their entry
     cohort are checkpointed once (one shuffle by order), and every output is
-    derived from that copy. A rerun replaces only the runs it reads.
+    derived from that copy. Returns the edge ratios. A rerun replaces only the runs it reads.
     """
-    out = out or job_output(spark, "tracker_edge_job", root)
-    rows = checkpointed(ops.rows_with_entries(_log(spark, root)))
+    rows = checkpointed(ops.rows_with_entries(log))
     exc = ops.excursions_from_rows(rows)
     edge_long = write_and_read(ops.edge_ratio_all_from(exc), f"{out}/edge_ratio", partition_by=["path"])
     entries = rows.select(*ops.ORDER_KEYS, "entry_year", "entry_hour").dropDuplicates(ops.ORDER_KEYS)

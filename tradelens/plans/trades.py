@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.paths import BACKTEST_PATH
+from tradelens.operators import reshuffle
 from tradelens.operators import trades as ops
 from tradelens.session import job_output
 from tradelens.sources import tables
@@ -133,3 +134,8 @@ def events_trades_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 def monthly_profit_factor(spark: SparkSession, root: str) -> DataFrame:
     return ops.monthly_profit_factor(_enriched(spark, root))
+
+
+def drawdown_reshuffle(spark: SparkSession, root: str) -> DataFrame:
+    """How deep the drawdown of each backtest could have been with the same trades in another order."""
+    return reshuffle.drawdown_reshuffle(tables.order_events(spark, root))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tradelens.functions.html import cell_text, first_cell_title
-from tradelens.functions.paths import report_keys
+from tradelens.functions.paths import report_keys, report_kind
+from tradelens.sources.files import list_files
 
 TABLE_PATTERN = r"(?is)<table\b[^>]*>(.*?)</table\s*>"
 ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|\z)"
@@ -64,17 +65,22 @@ def scan_reports(files: DataFrame) -> DataFrame:
 
 
 def read_report_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Report files straight from a folder tree, in the shape of the landed ``report_files`` table."""
-    return (
+    """Report files straight from a folder tree, in the shape of the landed ``report_files`` table.
+
+    Empty files have no modification time.
+    """
+    files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.html")
         .load(path_glob)
         .select(
-            F.regexp_replace("path", "^file:", "").alias("path"),
+            F.regexp_replace("path", "^file:(//)?", "").alias("path"),
             F.col("modificationTime").alias("modification_time"),
             "length",
             "content",
         )
     )
+    empty = list_files(spark, path_glob, "*.html").join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty.select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")), allowMissingColumns=True)
 
 
 def _row_struct(row_html: Column) -> Column:
@@ -82,21 +88,28 @@ def _row_struct(row_html: Column) -> Column:
     return F.struct(cells.alias("cells"), first_cell_title(row_html).alias("title"))
 
 
+def _parsed(text: Column) -> Column:
+    """Tables of rows of (cells, title), in document order."""
+    return F.transform(
+        F.regexp_extract_all(text, F.lit(TABLE_PATTERN), 1),
+        lambda table: F.transform(F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1), _row_struct),
+    )
+
+
 def report_grid(files: DataFrame) -> DataFrame:
     """Complete reports with a ``grid``: tables of rows of (cells, title), in document order.
 
     Empty files and files cut short (text not ending in ``</html>``) are left
     out. Adds ``kind`` from the path.
     """
-    text = report_text(F.col("content"))
-    parsed = files.where(F.col("length") > 0).select(
-        "path", report_keys(F.col("path"))["kind"].alias("kind"), text.alias("text")
-    ).where(F.col("text").rlike(COMPLETE_PATTERN))
-    grid = F.transform(
-        F.regexp_extract_all(F.col("text"), F.lit(TABLE_PATTERN), 1),
-        lambda table: F.transform(F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1), _row_struct),
-    )
-    return parsed.select("path", "kind", grid.alias("grid"))
+    return parsed_reports(files.where(F.col("length") > 0)).where(F.col("complete")).select("path", "kind", "grid")
+
+
+def parsed_reports(files: DataFrame) -> DataFrame:
+    """Every report file with its ``length``, ``kind``, whether it is ``complete``, and its ``grid`` if so."""
+    text = files.select("path", "length", report_kind(F.col("path")).alias("kind"), report_text(F.col("content")).alias("text"))
+    checked = text.withColumn("complete", F.coalesce(F.col("text").rlike(COMPLETE_PATTERN), F.lit(False)))
+    return checked.select("path", "length", "kind", "complete", F.when(F.col("complete"), _parsed(F.col("text"))).alias("grid"))
 
 
 def report_rows(grid: DataFrame) -> DataFrame:
