@@ -27,7 +27,7 @@ SHINGLE = 5
 BANDS, BAND_BINS = 40, 5
 BINS = BANDS * BAND_BINS
 PERCENT = 75
-STARS = 3  # rounds of stars before what is left is compared in tiles
+STARS = 1  # rounds of new stars before what is left is compared in tiles
 TILE_SHINGLES = 1 << 20
 SPREAD = 4.5
 _LENDERS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -135,14 +135,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     word, or null, links with nothing. Repeated rows of one identifier are one
     document. Documents without an identifier are returned without a component.
 
-    Documents with equal sets are joined first and only one of them looks for
-    others, first at the centre of one of its buckets. Where a bucket's members still lie in different components after its star
-    was confirmed, one member of each component forms the next star, picked anew in
-    every bucket, for three rounds at most. Members that then still meet another
-    component in a bucket are compared with each other in tiles. There a pair is left out if
-    its signatures agree less than 4.5 standard deviations below the required similarity, which
-    three in a million links at the very limit do; every other link between documents that
-    share a bucket is found.
+    Documents with equal sets are joined first and only one of them looks for others, first
+    at the centre of one of its buckets. Where a bucket's members then still lie in different
+    components, one member of each component forms one more star. Members that even then meet
+    another component in a bucket are compared with each other in tiles. There a pair is left
+    out if its signatures agree less than 4.5 standard deviations below the required
+    similarity, which three in a million links at the very limit do; every other link between
+    documents that share a bucket is found.
     """
     signed_docs = saved(docs.select("doc_id", "text").mapInArrow(
         _signed_rows, "doc_id long, n_shingles long, content binary, bands array<long>"))
