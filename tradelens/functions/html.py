@@ -21,7 +21,7 @@ REFERENCE = r"(?s)^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);(.*)
 
 def unescape(text: Column) -> Column:
     """Replace named, decimal and hexadecimal character references; unknown ones stay as written."""
-    names = {**name2codepoint, "apos": 39, "nbsp": 32}
+    names = {**name2codepoint, "apos": 39}
     known = F.create_map(*[F.lit(x) for name, code in names.items() for x in (name, chr(code))])
 
     def decoded(part: Column) -> Column:
