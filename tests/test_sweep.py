@@ -96,7 +96,7 @@ def test_stability_matches_brute_force_over_both_sources(spark, mid_root):
         (r["ea"], r["symbol"], r["timeframe"], tuple((p["name"], p["value"]) for p in r["params"])): r
         for r in plans.param_stability(spark, mid_root).collect()
     }
-    sweep = plans._sweep(spark, mid_root).select("ea", "symbol", "timeframe", "params", "profit").collect()
+    sweep = plans.usable_sweep(spark, mid_root).select("ea", "symbol", "timeframe", "params", "profit").collect()
     groups: dict = {}
     for r in sweep:
         key = (r["ea"], r["symbol"], r["timeframe"], tuple((p["name"], p["value"]) for p in r["params"]))

@@ -29,18 +29,15 @@ def _all_passes(spark: SparkSession, root: str) -> DataFrame:
     return ops.union_passes(tables.opt_passes(spark, root), _parsed_passes(spark, root))
 
 
-def _verdicts(spark: SparkSession, root: str) -> DataFrame:
-    files = tables.report_files(spark, root)
-    return report_ops.usable_reports(files, report_src.report_grid(files), tables.opt_passes(spark, root))
-
-
 def _usable(passes: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = verdicts.where(F.col("status") == "kept").select(F.col("path").alias("report_path"), "source")
     return passes.join(kept, ["report_path", "source"], "left_semi")
 
 
 def _usable_passes(spark: SparkSession, root: str) -> DataFrame:
-    return _usable(_all_passes(spark, root), _verdicts(spark, root))
+    """Passes of both sources from reports that are complete as a whole; each report is parsed once."""
+    reports = judge_files(tables.report_files(spark, root), "optimization").where("reason is null")
+    return ops.union_passes(report_ops.usable_passes(tables.opt_passes(spark, root)), report_ops.optimization_passes(reports))
 
 
 def _swept(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +48,7 @@ def _specs(spark: SparkSession, root: str) -> DataFrame:
     return tables.run_specs(spark, root)
 
 
-def _sweep(spark: SparkSession, root: str) -> DataFrame:
+def usable_sweep(spark: SparkSession, root: str) -> DataFrame:
     return ops.sweep_passes(_usable_passes(spark, root), _swept(spark, root))
 
 
@@ -100,23 +97,23 @@ def pass_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def param_stability(spark: SparkSession, root: str) -> DataFrame:
-    return ops.param_stability(_sweep(spark, root))
+    return ops.param_stability(usable_sweep(spark, root))
 
 
 def param_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return ops.param_ranges(_sweep(spark, root))
+    return ops.param_ranges(usable_sweep(spark, root))
 
 
 def param_summary(spark: SparkSession, root: str) -> DataFrame:
-    return ops.param_summary(_sweep(spark, root))
+    return ops.param_summary(usable_sweep(spark, root))
 
 
 def top_param_sets(spark: SparkSession, root: str) -> DataFrame:
-    return ops.top_param_sets(_sweep(spark, root))
+    return ops.top_param_sets(usable_sweep(spark, root))
 
 
 def walk_forward_oos(spark: SparkSession, root: str) -> DataFrame:
-    return ops.walk_forward_oos(_sweep(spark, root), _specs(spark, root))
+    return ops.walk_forward_oos(usable_sweep(spark, root), _specs(spark, root))
 
 
 def sweep_window_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +121,7 @@ def sweep_window_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def param_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return ops.param_sensitivity(_sweep(spark, root))
+    return ops.param_sensitivity(usable_sweep(spark, root))
 
 
 
@@ -178,4 +175,4 @@ def passes_sweep_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def param_plateau(spark: SparkSession, root: str) -> DataFrame:
-    return ops.param_plateau(_sweep(spark, root))
+    return ops.param_plateau(usable_sweep(spark, root))
