@@ -166,6 +166,17 @@ def test_targets_share_what_full_sources_leave(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_small_documents_fill_what_large_ones_leave(spark):
+    # Made-up sizes: one document of each source is larger than its target, repeated rows included.
+    sizes = {"a": [900, *range(1, 40)], "b": [2500, 7, 7, 7, 300, 20, 20], "c": [1, 2, 3], None: [5000, 40, 41, 42]}
+    rows = [(100 * k + (0 if n == 7 else i), name, "w " * n) for k, (name, own) in enumerate(sizes.items()) for i, n in enumerate(own)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert len(mix) == len(rows) and all(0 <= r["copies"] <= 3 for r in mix)
+    for name, own in sizes.items():
+        sent = [r for r in mix if r["source"] == name]
+        assert abs(sum(r["copies"] * r["size"] for r in sent) - sent[0]["target"]) <= (1 if name in ("a", "c") else max(own) / 2)
+
+
 def test_quality_on_unseen_rows(spark, empty):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefgh", k=5))

@@ -4,7 +4,8 @@ Every source has a queue of its documents in shuffled order, repeated when its
 target exceeds its size. A document leaves its queue at a virtual time: the words
 its source has sent by then over the source's target. Sending in the order of
 virtual times keeps all sources in proportion at every moment, and at time 1 the
-total budget is spent. DataFrame functions only.
+total budget is spent: there the merged order is cut. What a source then still lacks,
+less than its next document, is filled with smaller documents. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tradelens.llm.tables import corpus_table, settled
 
 MAX_REPEATS = 3
 SEED = 29
-BLOCKS = 4096
+FILLERS = 256  # documents of each source, counted from the cut, among which fillers are chosen
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -67,7 +68,7 @@ def mix_sources(docs: DataFrame, seed: int = SEED, max_repeats: int = MAX_REPEAT
     inside a source comes from a seeded hash of the identifier, so reruns agree; rows
     equal in identifier and size are interchangeable.
 
-    A source may hold any share of the rows: its queue is cut into blocks by the top
+    Each source ends within half of the document that its cut falls into, and mostly much nearer. A source may hold any share of the rows: its queue is cut into blocks by the top
     bits of the hash, and only block totals are summed across blocks.
     """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), ticket(seed).alias("_turn"))
@@ -86,17 +87,45 @@ def mix_sources(docs: DataFrame, seed: int = SEED, max_repeats: int = MAX_REPEAT
     queued = rows.withColumn("_sent", F.sum("size").over(within))
     queued = queued.join(starts, same(queued, starts, "source", "_block")).select(
         queued["doc_id"], queued["source"], "size", "source_size", "target", "_turn", (F.col("_start") + F.col("_sent")).alias("_sent"))
-    # A copy is taken if the target lies beyond its middle, so each source ends within half a document of its target.
-    middle = F.col("_sent") - F.col("size") / 2
-    copies = F.floor((F.col("target") - middle) / F.col("source_size")) + 1
-    return queued.select(
+    # Copies leave one queue length apart; those that finish by time 1 are sent.
+    copies = F.greatest(F.lit(0), F.floor((F.col("target") - F.col("_sent")) / F.col("source_size")) + 1).cast("int")
+    queued = queued.withColumn("_copies", F.when(F.col("size") > 0, copies).otherwise(0))
+    fillers = _fillers(queued, max_repeats)
+    return queued.join(fillers, F.col("source").eqNullSafe(F.col("_of")), "left").select(
         "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_repeats), copies))).otherwise(0).cast("int").alias("copies"),
+        (F.col("_copies") + F.coalesce(F.array_contains("_extra", F.col("_sent")) & (F.col("size") > 0), F.lit(False)).cast("int")).alias("copies"),
         F.when(F.col("target") > 0, F.col("_sent") / F.col("target")).alias("finish"),
         F.col("_turn").alias("ticket"),
     )
 
 
+def _fillers(queued: DataFrame, max_repeats: int) -> DataFrame:
+    """Per source, named ``_of``, the list ``_extra``: places in the queue whose documents are sent once more to reach its target.
+
+    Largest first, every document that fits is taken. If stopping at one that does not fit, but with it, had
+    ended nearer to the target, that is done instead.
+    """
+    lacks = queued.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("_copies"))).alias("_lack")).withColumnRenamed("source", "_of")
+    # Distance behind the cut; the queue starts again where it ends.
+    ahead = F.pmod(F.col("_sent") - F.col("target"), F.col("source_size").cast("double"))
+    spare = queued.join(lacks, F.col("source").eqNullSafe(F.col("_of"))).where(
+        (F.col("size") > 0) & (F.col("size") < 2 * F.col("_lack")) & (F.col("_copies") < max_repeats))
+    spare = spare.select("source", "size", "_sent", "_lack", ahead.alias("_ahead"))
+    near = spare.withColumn("_place", F.row_number().over(Window.partitionBy("source").orderBy("_ahead", "_sent"))).where(F.col("_place") <= FILLERS)
+    near = near.groupBy("source").agg(F.max("_lack").alias("_lack"), F.array_sort(F.collect_list(F.struct("size", "_sent"))).alias("_near"))
+    none = F.array().cast("array<bigint>")
+    state = lambda lack, extra, over, beyond: F.struct(lack.alias("lack"), extra.alias("extra"), over.alias("over"), beyond.alias("beyond"))
+    fitted = F.aggregate(
+        F.reverse("_near"), state(F.col("_lack"), none, F.col("_lack"), none),
+        lambda now, doc: F.when(doc["size"] <= now["lack"], state(
+            now["lack"] - doc["size"], F.array_append(now["extra"], doc["_sent"]), now["over"], now["beyond"]))
+        .when(doc["size"] - now["lack"] < now["over"], state(
+            now["lack"], now["extra"], doc["size"] - now["lack"], F.array_append(now["extra"], doc["_sent"])))
+        .otherwise(now),
+        lambda end: F.when(end["over"] < end["lack"], end["beyond"]).otherwise(end["extra"]))
+    return near.select(F.col("source").alias("_of"), fitted.alias("_extra"))
+
+
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all documents takes from each, in sending order."""
     mix = mix_sources(corpus_table(spark, root, "documents"))
