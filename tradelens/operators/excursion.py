@@ -222,21 +222,22 @@ def edge_ratio_matrix(tracker: DataFrame) -> DataFrame:
 def matrix_from(edge_long: DataFrame, sizes: DataFrame, domain: DataFrame) -> DataFrame:
     """Lay the long edge-ratio table out as one array per cohort over the run's shift range.
 
-    The per-cohort ratios are gathered into a shift -> ratio map (bounded by
-    the run's shift range) and laid out over ``sequence(min_shift, max_shift)``,
-    so every cohort of a run gets an array of the same length.
+    The ratios of a cohort are sorted by shift and each is followed by the empty
+    places up to the next, so the work grows with the length of the array. Every
+    cohort of a run gets an array of the same length.
     """
     ratios = edge_long.groupBy("path", "grouping", "entry_year", "entry_hour").agg(
-        F.map_from_entries(F.collect_list(F.struct("shift", "edge_ratio"))).alias("by_shift")
+        F.array_sort(F.collect_list(F.struct("shift", "edge_ratio"))).alias("steps")
     )
     keys = ["path", "grouping", "entry_year", "entry_hour"]
     joined = _null_safe_join(sizes.join(domain, "path"), ratios, keys)
+    gap = lambda count: F.array_repeat(F.lit(None).cast("double"), count.cast("int"))
+    shifts = F.transform("steps", lambda step: step["shift"])
+    following = F.concat(F.slice(shifts, 2, F.size(shifts)), F.array(F.col("max_shift") + 1))
+    filled = F.zip_with("steps", following, lambda step, after: F.concat(F.array(step["edge_ratio"]), gap(after - step["shift"] - 1)))
     return joined.select(
         "path", "grouping", "entry_year", "entry_hour", "n_orders", "min_shift",
-        F.transform(
-            F.sequence("min_shift", "max_shift"),
-            lambda s: F.when(F.col("by_shift").isNotNull(), F.try_element_at(F.col("by_shift"), s)),
-        ).alias("ratios"),
+        F.concat(gap(F.get(shifts, F.lit(0)) - F.col("min_shift")), F.flatten(filled)).alias("ratios"),
     )
 
 
