@@ -275,3 +275,12 @@ def test_embedding_links(spark, monkeypatch, tile):
         component = np.minimum(component, np.where(near, component, 999).min(axis=1))
     assert [got[i]["component_id"] for i in ids.tolist()] == component.tolist()
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in (100, 101, 102, 103, 104, 200))
+
+
+def test_links_take_a_row_per_vector_not_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "TILE_VECTORS", 25)
+    draw = np.random.default_rng(3)
+    rows = [(i, 0, 1, bytearray((1 + draw.standard_normal(8) * 0.01).astype(np.float32).tobytes())) for i in range(60)]
+    found = embedding_links.tiled_links(spark.createDataFrame(rows, "vec_id long, label int, copies long, vector binary")).collect()
+    assert len(found) <= 60 * 3
+    assert sum(r["links"] for r in found) == 60 * 59

@@ -1,10 +1,9 @@
-"""Linking embeddings of equal label by cosine, with a join over subspaces.
+"""Linking embeddings of equal label by cosine, with a join over tiles.
 
-Unit vectors of cosine c lie at squared distance 2 - 2c. Rotated at random and cut into
-blocks of four dimensions, two such vectors are close in at least one block: closer than
-that block's share of the squared distance. So each block is joined on its own, by slabs of
-its first dimension, and every pair within a block's share is checked exactly. No link can
-be missed.
+The vectors of a label are dealt into tiles, and every two tiles meet in a group of their
+own, where single precision rules out most pairs and double precision decides the rest. No
+link can be missed. A group returns how many links each vector has there and one vector that
+stands for those it is joined with, so neither copies nor results grow with the pairs.
 """
 
 from __future__ import annotations
@@ -21,14 +20,9 @@ from tradelens.llm.graph import components
 from tradelens.llm.tables import corpus_table, settled
 
 MIN_COSINE = 0.93
-BLOCK_DIMS = 4
-#: Vectors that meet in one task are about a hundredth of this number times the share of the largest label.
+#: Vectors in a tile; two tiles meet in one task, and each vector is sent once for every tile of its label.
 TILE_VECTORS = 100_000
-_SLACK = 1e-5
-
-
-def _rotation(dims: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(41).standard_normal((dims, dims)))[0]
+_BLOCK = (1024, 8192)
 
 
 def _keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,63 +36,55 @@ def _keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["vec_id", "label", "content", "vector"])
 
 
-def _links(group: pa.Table, radius2: float, least: float) -> pa.Table:
-    ids, kinds = group.column("vec_id").to_numpy(), group.column("role").to_numpy()
-    vectors = np.frombuffer(b"".join(group.column("vector").to_pylist()), np.float32).reshape(len(ids), -1).astype(np.float64)
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    block = group.column("block")[0].as_py()
-    near = unit @ _rotation(unit.shape[1])[:, block * BLOCK_DIMS : (block + 1) * BLOCK_DIMS]
-    size, out = (near * near).sum(axis=1), []
-    left, right = np.flatnonzero(kinds & 1), np.flatnonzero(kinds & 2)
-    for at in range(0, len(left), 1024):
-        rows = left[at : at + 1024]
-        apart = size[rows, None] + size[right] - 2 * near[rows] @ near[right].T
-        i, j = np.nonzero(apart <= radius2)
-        for part in range(0, len(i), 100_000):
-            a, b = rows[i[part : part + 100_000]], right[j[part : part + 100_000]]
-            linked = (np.einsum("ij,ij->i", unit[a], unit[b]) >= least) & (ids[a] != ids[b])
-            out.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])])[:, linked])
-    found = np.unique(np.concatenate(out, axis=1), axis=1) if out else np.zeros((2, 0), np.int64)
-    return pa.table({"a": found[1], "b": found[0]})
-
-
-def similar_pairs(vectors: DataFrame, dims: int, total: int, least: float = MIN_COSINE) -> DataFrame:
-    """All pairs ``a`` > ``b`` of equal label with a cosine of ``least`` or more.
-
-    ``vectors`` has ``vec_id``, ``label`` and ``vector`` (bytes of ``dims`` floats). Each vector goes to
-    its own slab and, to meet neighbours, to the next one. Very large inputs are cut into tiles, each
-    pair of which meets in a group of its own, so no group outgrows a task.
+def _join(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all that the links ``a``, ``b`` join the same ``leader``, which always leads itself."""
+    while len(a):
+        a, b = leader[a], leader[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while ((further := leader[leader]) != leader).any():
+            leader[:] = further
+
+
+def _linked(group: pa.Table, least: float) -> pa.Table:
+    """Links among the vectors of one tile, or between those of two."""
+    group = group.sort_by("tile")
+    alone = group.column("first")[0] == group.column("second")[0]
+    ids, copies, tile = (group.column(name).to_numpy() for name in ("vec_id", "copies", "tile"))
+    vectors = np.frombuffer(b"".join(group.column("vector").to_pylist()), np.float32).reshape(len(ids), -1)
+    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))[:, None]
+    near = (vectors / norms).astype(np.float32)
+    maybe = least - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    end = len(ids) if alone else np.searchsorted(tile, group.column("second")[0].as_py())
+    links, leader = np.zeros(len(ids)), np.arange(len(ids))
+    for top in range(0, end, _BLOCK[0]):
+        rows = near[top : min(top + _BLOCK[0], end)]
+        for left in range(top if alone else end, len(ids), _BLOCK[1]):
+            i, j = np.nonzero(rows @ near[left : left + _BLOCK[1]].T >= maybe)
+            i, j = i + top, j + left
+            i, j = i[i < j], j[i < j]
+            for at in range(0, len(i), 50_000):
+                a, b = i[at : at + 50_000], j[at : at + 50_000]
+                sure = np.einsum("ij,ij->i", vectors[a] / norms[a], vectors[b] / norms[b]) >= least
+                a, b = a[sure], b[sure]
+                links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+                _join(leader, a, b)
+    found = links > 0
+    return pa.table({"node": ids[found], "leader": ids[leader[found]], "links": links[found].astype(np.int64)})
+
+
+def tiled_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
+    """``node``, ``leader`` and ``links`` of every vector with a cosine of ``least`` or more to another of its label.
+
+    ``vectors`` has ``vec_id``, ``label``, ``copies`` and ``vector`` (bytes of floats). A vector has a row for
+    each two tiles in which it has links: their number, copies counted, and a vector that it is joined with.
     """
-    blocks = -(-dims // BLOCK_DIMS)
-    radius2 = (2 - 2 * least) / blocks + _SLACK
-    tiles = -(-total // TILE_VECTORS)
-    turn = _rotation(dims)[:, ::BLOCK_DIMS]
-
-    def copies_of(part: pa.RecordBatch, slab: np.ndarray, pair: np.ndarray, role: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for block in range(slab.shape[1]):
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(np.full(part.num_rows, block, np.int32)), pa.array(slab[:, block]), pa.array(pair), pa.array(role.astype(np.int32))],
-                ["vec_id", "label", "vector", "block", "slab", "tiles", "role"])
-
-    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                part = batch.slice(at, 2048)
-                x = np.frombuffer(b"".join(part.column("vector").to_pylist()), np.float32).reshape(part.num_rows, -1).astype(np.float64)
-                slab = np.floor(x / np.linalg.norm(x, axis=1, keepdims=True) @ turn / np.sqrt(radius2)).astype(np.int64)
-                tile = part.column("vec_id").to_numpy() % tiles
-                for other in range(tiles):
-                    # Vectors of the first tile stand in their own slab; those of the second come there and to the next one.
-                    same = tile == other
-                    yield from copies_of(part, slab, tile * tiles + other, np.where(same, 3, 1))
-                    yield from copies_of(part, slab + 1, other * tiles + tile, np.full_like(tile, 2))
-                    if not same.all():
-                        apart = np.flatnonzero(~same)
-                        yield from copies_of(part.take(pa.array(apart)), slab[apart], (other * tiles + tile)[apart], np.full(len(apart), 2))
-
-    copies = vectors.select("vec_id", "label", "vector").mapInArrow(
-        dealt, "vec_id long, label int, vector binary, block int, slab long, tiles long, role int")
-    return copies.groupBy("label", "block", "slab", "tiles").applyInArrow(lambda g: _links(g, radius2, least), "a long, b long").distinct()
+    sizes = vectors.groupBy(F.col("label").alias("_label")).agg(F.ceil(F.count(F.lit(1)) / TILE_VECTORS).alias("tiles"))
+    placed = vectors.join(sizes, vectors["label"] == sizes["_label"]).withColumn("tile", F.pmod(F.xxhash64("vec_id"), "tiles"))
+    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).select(
+        "label", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "vec_id", "copies", "vector")
+    return meeting.groupBy("label", "first", "second").applyInArrow(lambda g: _linked(g, least), "node long, leader long, links long")
 
 
 def link_embeddings(embeddings: DataFrame) -> DataFrame:
@@ -111,17 +97,16 @@ def link_embeddings(embeddings: DataFrame) -> DataFrame:
     are joined first, and one of them searches for all. All usable vectors have the same length.
     """
     usable = embeddings.where("label is not null and vec_id is not null").select("vec_id", F.col("label").cast("int"), "embedding")
-    members = settled(usable.mapInArrow(_keyed, "vec_id long, label int, content binary, vector binary"), "vec_id")
+    members = usable.mapInArrow(_keyed, "vec_id long, label int, content binary, vector binary")
     leads = settled(members.groupBy("label", "content").agg(F.min("vec_id").alias("lead"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "lead")
-    size = leads.agg(F.max(F.octet_length("vector")), F.count(F.lit(1))).first()
-    pairs = settled(similar_pairs(leads.withColumnRenamed("lead", "vec_id"), (size[0] or 4 * BLOCK_DIMS) // 4, size[1]), "a")
-    ends = pairs.union(pairs.select("b", "a")).toDF("end", "other")
-    linked = ends.join(leads, ends["other"] == leads["lead"]).groupBy("end").agg(F.sum("copies").alias("links"))
-    joined = components(pairs)
+    found = settled(tiled_links(leads.withColumnRenamed("lead", "vec_id")), "node")
+    linked = found.groupBy(F.col("node").alias("end")).agg(F.sum("links").alias("links"))
+    joined = components(found.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     leads = leads.join(linked, leads["lead"] == linked["end"], "left").join(joined, leads["lead"] == joined["node"], "left").select(
         F.col("label").alias("_label"), "content", F.coalesce("component", "lead").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     leads = settled(leads, "component")
-    found = members.join(leads, (members["label"] == leads["_label"]) & (members["content"] == leads["content"])).select(F.col("vec_id").alias("_id"), "component", "links")
+    found = members.select(F.col("vec_id").alias("_id"), F.col("label").alias("_kind"), F.col("content").alias("_content")).join(
+        leads, (F.col("_kind") == F.col("_label")) & (F.col("_content") == F.col("content"))).select("_id", "component", "links")
     return embeddings.join(found, embeddings["vec_id"] == found["_id"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
 
