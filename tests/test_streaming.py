@@ -10,6 +10,7 @@ from tests.fixtures import EVENT_SCHEMA, hand_worked_events, hand_worked_tracker
 from tradelens.operators import excursion as exc_ops
 from tradelens.operators import sweep as sweep_ops
 from tradelens.operators import trades as trade_ops
+from tradelens.streaming import reports as report_stream
 from tradelens.streaming import sweep as sweep_stream
 from tradelens.streaming import tracker as tracker_stream
 from tradelens.streaming import trades as trade_stream
@@ -106,3 +107,16 @@ def test_a_batch_stopped_while_writing_loses_nothing(spark, scratch):
     again = trade_stream.TradeStore(spark, os.path.join(scratch, "compacted"))
     again.merge_events(late, 2)
     assert _rows(again.trades()) == expected
+
+
+def test_small_reports_share_a_batch(spark, scratch):
+    folder = os.path.join(scratch, "landing", "tester", "OPT_Made")
+    os.makedirs(folder)
+    for day in range(10, 22):
+        # Made up for the test: reports that were cut short.
+        with open(os.path.join(folder, f"RESULT-OPT-EURUSD-202001{day}-H1.html"), "w") as file:
+            file.write("<html><body>cut")
+    out = os.path.join(scratch, "out")
+    report_stream.start_report_ingest(spark, os.path.join(scratch, "landing"), out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert (rejected.count(), rejected.select("batch_id").distinct().count()) == (12, 1)

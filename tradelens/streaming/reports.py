@@ -28,7 +28,11 @@ from tradelens.sources.tables import TABLE_COLUMNS
 OUTPUTS = ("passes", "rejected", "headers", "events")
 
 
-def landed_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+#: Reports read in one batch. Each batch has a fixed cost, so it is bounded by what tasks have to hold and not by a number of files.
+BATCH_BYTES = 256 << 20
+
+
+def landed_files(spark: SparkSession, landing: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Report files landing under ``landing`` as a stream, with their paths relative to it."""
     prefix = landing.rstrip("/")
     scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
@@ -38,7 +42,7 @@ def landed_files(spark: SparkSession, landing: str, files_per_batch: int) -> Dat
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.html")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(prefix)
     )
     local = F.regexp_replace(F.col("path"), scheme, "")
@@ -69,10 +73,10 @@ def ingest_batch(files: DataFrame, batch_id: int, out: str) -> None:
 
 
 def start_report_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        files_per_batch: int = 4) -> StreamingQuery:
+                        bytes_per_batch: int = BATCH_BYTES) -> StreamingQuery:
     """Stream report files from ``landing`` into the tables under ``out``; progress kept in ``checkpoint``."""
     return (
-        landed_files(spark, landing, files_per_batch).writeStream
+        landed_files(spark, landing, bytes_per_batch).writeStream
         .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
