@@ -284,3 +284,10 @@ def test_links_take_a_row_per_vector_not_per_pair(spark, monkeypatch):
     found = embedding_links.tiled_links(spark.createDataFrame(rows, "vec_id long, label int, copies long, vector binary")).collect()
     assert len(found) <= 60 * 3
     assert sum(r["links"] for r in found) == 60 * 59
+
+
+def test_mixer_learns_from_every_word(spark):
+    words = spark.range(45_000).selectExpr("cast(cast(id as string) as binary) as word").repartition(3)
+    mixer = language_model.taught_mixer(words, np.ones(len(language_model.ORDERS) * 2 << language_model.SLOT_BITS))
+    decisions = sum(8 * (len(str(i)) + 1) for i in range(45_000))
+    assert (mixer.hits - 1).sum() == decisions
