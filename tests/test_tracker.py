@@ -169,3 +169,12 @@ def test_tracker_csv_and_zones(spark, scratch):
     assert rows[0]["path"].endswith("/VLD_X/TRACK-USDJPY-H1.csv") and rows[0]["pl"] == 2.5 and rows[1]["pl"] is None
     tokyo = ops.scan_tracker(read_tracker_csv(spark, os.path.join(folder, "*.csv")), tz="Asia/Tokyo").first()
     assert tokyo["ts"].hour == 8 and tokyo["ts"].day == 1
+
+
+def test_bootstrap_knows_a_mean_of_zero(spark):
+    # At shift 1 the adverse excursions 0.1, 0.2 and -0.3 add up to zero, in binary fractions only almost.
+    rows = [("a", order, shift, 0, pl) for order, low in enumerate((0.1, 0.2, -0.3)) for shift, pl in enumerate((low, 5.0))]
+    log = spark.createDataFrame(rows, "path string, orderno bigint, shift int, time bigint, pl double")
+    bounds = ops.edge_ratio_bootstrap(log, replicates=300, level=0.999).where("shift = 1").first()
+    assert bounds["edge_ratio"] is None
+    assert 0 < bounds["ratio_lo"] <= bounds["ratio_hi"] < 1e6

@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -406,11 +409,57 @@ def approx_distinct_orders(tracker: DataFrame, log2_buckets: int = 14) -> DataFr
 POISSON1_CDF = [0.36787944, 0.73575888, 0.91969860, 0.98101184, 0.99634015, 0.99940582, 0.99991676, 0.99998975]
 
 
-def _poisson_weight(u: Column) -> Column:
-    expr = F.lit(8)
-    for k in range(len(POISSON1_CDF) - 1, -1, -1):
-        expr = F.when(u < POISSON1_CDF[k], F.lit(k)).otherwise(expr)
-    return expr
+# Shifts of a cohort that are resampled together.
+SHIFT_BLOCK = 32
+
+
+def _order_weights(path: str | None, orders: pa.Array, replicates: int, seed: int) -> np.ndarray:
+    """Poisson(1) weights, one row per order and a column per replicate.
+
+    They come from the 64-bit xxHash of seed, replicate, run and order, each hashed on top
+    of the one before, nulls left out; the last step is written out for all orders at once.
+    """
+    start = xxhash.xxh64_intdigest(seed.to_bytes(4, "little", signed=True), 42)
+    runs = [xxhash.xxh64_intdigest(r.to_bytes(4, "little"), start) for r in range(1, replicates + 1)]
+    if path is not None:
+        runs = [xxhash.xxh64_intdigest(path.encode(), h) for h in runs]
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turned = lambda x, by: (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+    runs, numbers = np.array(runs, np.uint64), orders.fill_null(0).to_numpy().view(np.uint64)
+    h = (runs + p5 + np.uint64(8)) ^ (turned(numbers * p2, 31) * p1)[:, None]
+    h = turned(h, 27) * p1 + p4
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    h = np.where(orders.is_valid().to_numpy(zero_copy_only=False)[:, None], h ^ (h >> np.uint64(32)), runs)
+    u = h.view(np.int64) % 1_000_000_000 / 1.0e9
+    return np.searchsorted(POISSON1_CDF, u, side="right").astype(np.uint8)
+
+
+def _ratio_bounds(group: pa.Table, replicates: int, seed: int, level: float) -> tuple[pa.Array, list[tuple]]:
+    """For each shift of a cohort's block: bounds of the resampled edge ratio and the number of ratios."""
+    path = group.column("path")[0].as_py()
+    orders = group.column("orderno").combine_chunks().dictionary_encode(null_encoding="encode")
+    order, orders = orders.indices.to_numpy(), orders.dictionary
+    weights = np.concatenate([_order_weights(path, orders[at : at + 10_000], replicates, seed) for at in range(0, len(orders), 10_000)])
+    shifts = group.column("shift").combine_chunks().dictionary_encode(null_encoding="encode")
+    place = shifts.indices.to_numpy()
+    values = []
+    for name in ("mfe", "mae"):
+        known = group.column(name).is_valid().to_numpy()
+        # In fixed point, so that a sum of exactly zero is recognised as zero.
+        values += [np.rint(group.column(name).fill_null(0.0).to_numpy() * FIXED_POINT), known.astype(np.float64)]
+    values, bounds = np.stack(values), []
+    for cell in range(len(shifts.dictionary)):
+        here = np.flatnonzero(place == cell)
+        sums = sum(values[:, part] @ weights[order[part]].astype(np.float64) for part in np.array_split(here, -(-len(here) // 10_000)))
+        mfe, n_mfe, mae, n_mae = sums
+        defined = (n_mfe > 0) & (n_mae > 0) & (mae != 0)
+        ratios = np.abs((mfe / np.where(defined, n_mfe, 1)) / np.where(defined, mae / np.where(defined, n_mae, 1), 1))[defined]
+        tail = (1.0 - level) / 2.0
+        low, high = np.quantile(ratios, [tail, 1.0 - tail]).tolist() if len(ratios) else (None, None)
+        bounds.append((low, high, len(ratios)))
+    return shifts.dictionary, bounds
 
 
 def edge_ratio_bootstrap(
@@ -424,39 +473,25 @@ def edge_ratio_bootstrap(
 
     Poisson bootstrap: in each replicate every order gets an independent
     Poisson(1) weight drawn from a hash of (seed, replicate, order), so the
-    resampling needs no shuffle of its own and is reproducible when tasks are
-    retried. Weighted sums per replicate are partially aggregated before the
-    shuffle; bounds are exact percentiles over the replicates of a cell.
+    resampling is reproducible when tasks are retried. A cohort's orders meet in
+    blocks of shifts, where all replicates are one matrix product; bounds are
+    exact percentiles over the replicates of a cell.
     """
     cohort = GROUPINGS[grouping]
+    cell = ["path", *cohort, "shift"]
     exc = excursions_with_entries(tracker)
-    point = exc.groupBy("path", *cohort, "shift").agg(
-        F.count(F.lit(1)).alias("n_orders"), *_edge_columns()
-    )
-    point = _with_ratio(point)
-    rep = exc.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("replicate"), *[F.col(k) for k in ORDER_KEYS]), F.lit(1000000000)) / 1.0e9
-    rep = rep.withColumn("w", _poisson_weight(u))
-    sums = rep.groupBy("path", *cohort, "shift", "replicate").agg(
-        F.sum(F.when(F.col("mfe").isNotNull(), F.col("w") * F.col("mfe"))).alias("s_mfe"),
-        F.sum(F.when(F.col("mfe").isNotNull(), F.col("w"))).alias("w_mfe"),
-        F.sum(F.when(F.col("mae").isNotNull(), F.col("w") * F.col("mae"))).alias("s_mae"),
-        F.sum(F.when(F.col("mae").isNotNull(), F.col("w"))).alias("w_mae"),
-    )
-    ratios = sums.select(
-        "path", *cohort, "shift",
-        F.abs(F.try_divide(F.try_divide(F.col("s_mfe"), F.col("w_mfe")), F.try_divide(F.col("s_mae"), F.col("w_mae"))))
-        .alias("r"),
-    )
-    tail = (1.0 - level) / 2.0
-    bounds = ratios.groupBy("path", *cohort, "shift").agg(
-        F.percentile("r", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("b"),
-        F.count("r").alias("n_replicates"),
-    )
-    return point.join(bounds, ["path", *cohort, "shift"], "left").select(
-        "path", *cohort, "shift", "n_orders", "edge_ratio",
-        F.col("b")[0].alias("ratio_lo"), F.col("b")[1].alias("ratio_hi"), "n_replicates",
-    )
+    point = _with_ratio(exc.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_orders"), *_edge_columns()))
+
+    def resampled(group: pa.Table) -> pa.Table:
+        shifts, bounds = _ratio_bounds(group, replicates, seed, level)
+        keys = group.select(["path", *cohort]).take([0] * len(shifts))
+        low, high, count = (pa.array(column, kind) for column, kind in zip(zip(*bounds), (pa.float64(), pa.float64(), pa.int64())))
+        return pa.table([*keys.columns, shifts, low, high, count], names=[*cell, "ratio_lo", "ratio_hi", "n_replicates"])
+
+    block = F.floor(F.col("shift") / SHIFT_BLOCK).alias("block")
+    bounds = exc.select(*cell, "orderno", "mfe", "mae").groupBy("path", *cohort, block).applyInArrow(
+        resampled, ", ".join(["path string", *(f"{name} int" for name in cohort), "shift int, ratio_lo double, ratio_hi double, n_replicates long"]))
+    return point.join(bounds, cell, "left").select(*cell, "n_orders", "edge_ratio", "ratio_lo", "ratio_hi", "n_replicates")
 
 
 def tracker_quarantine(tracker: DataFrame) -> DataFrame:
