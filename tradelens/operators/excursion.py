@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import epoch_to_utc
+from tradelens.functions.spread import spread
 
 ORDER_KEYS = ["path", "orderno"]
 
@@ -35,7 +36,7 @@ GROUPINGS: dict[str, list[str]] = {
 
 def clustered(tracker: DataFrame) -> DataFrame:
     """The log hash-partitioned on the order, for every per-order step downstream."""
-    return tracker.repartition(*ORDER_KEYS)
+    return spread(tracker, *ORDER_KEYS)
 
 
 def scan_tracker(tracker: DataFrame, tz: str = "UTC") -> DataFrame:
