@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.functions.calendar import epoch_to_utc
+from tradelens.functions.spread import spread
 from tradelens.operators.excursion import fixed_mean
 from tradelens.sources.tables import TABLE_COLUMNS
 from tradelens.streaming.store import BatchStore
@@ -33,7 +34,7 @@ def batch_steps(rows: DataFrame) -> DataFrame:
 
 def combine_steps(rows: DataFrame) -> DataFrame:
     """Merge step extremes of several batches, all steps of an order in one task."""
-    return rows.repartition(*ORDER).groupBy(*STEP).agg(
+    return spread(rows, *ORDER).groupBy(*STEP).agg(
         F.max("step_max").alias("step_max"), F.min("step_min").alias("step_min"), F.min("step_t0").alias("step_t0")
     )
 
