@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import dhm_label, seconds_between, weekday_label
+from tradelens.functions.spread import spread
 
 # Event types that open an order, and every event type a tester report uses.
 OPEN_TYPES = ["buy", "sell", "buy limit", "sell limit", "buy stop", "sell stop"]
@@ -48,7 +49,7 @@ def distinct_events(events: DataFrame, columns: list[str] = EVENT_COLUMNS) -> Da
     same as keying the de-duplication on ``(run_id, seq)``; the hash
     partitioning on the order satisfies it and every later per-order aggregate.
     """
-    return events.select("run_id", "order_no", "seq", *columns).repartition("run_id", "order_no").distinct()
+    return spread(events.select("run_id", "order_no", "seq", *columns), "run_id", "order_no").distinct()
 
 
 def _last_known(col: str) -> Column:
