@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import hand_worked_events
 from tradelens.operators import trades as ops
+from tradelens.plans.trades import events_trades_job
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,14 @@ def test_quarantine_flags_odd_rows(spark):
     )
     rules = {(r["seq"], r["rule"]): r["n_copies"] for r in ops.event_quarantine(events).collect()}
     assert rules == {(17, "zero_lots"): 1, (17, "unknown_type"): 1, (17, "half_close"): 1, (17, "no_open"): 1}
+
+
+def test_written_trades_of_a_run_do_not_meet_in_one_task(spark, scratch):
+    hand_worked_events(spark).write.parquet(f"{scratch}/order_events.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = events_trades_job(spark, scratch, f"{scratch}/out")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

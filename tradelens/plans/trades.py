@@ -123,7 +123,8 @@ def events_trades_job(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or job_output(spark, "events_trades_job", root)
     events = _events(spark, root)
     trades = ops.full_trades(events)
-    runs = events.select("run_id").distinct()
+    # One row per run, so every task gets the list and no run has to meet in a single task.
+    runs = F.broadcast(events.select("run_id").distinct())
     written = write_and_read(trades, f"{out}/trades", partition_by=["run_id"], sort_by=["order_no"]).join(
         runs, "run_id", "left_semi"
     )
