@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.fixtures import EVENT_SCHEMA, hand_worked_events, hand_worked_tracker
+from tradelens.functions import spread
 from tradelens.operators import excursion as exc_ops
 from tradelens.operators import sweep as sweep_ops
 from tradelens.operators import trades as trade_ops
@@ -120,3 +121,9 @@ def test_small_reports_share_a_batch(spark, scratch):
     report_stream.start_report_ingest(spark, os.path.join(scratch, "landing"), out, os.path.join(scratch, "checkpoint")).awaitTermination()
     rejected = spark.read.parquet(f"{out}/rejected")
     assert (rejected.count(), rejected.select("batch_id").distinct().count()) == (12, 1)
+
+
+def test_large_tracker_batches_are_dealt_out_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("string(id % 3) AS path", "id AS orderno", "int(id % 5) AS shift", "id AS time", "1.0D AS pl")
+    assert tracker_stream.batch_steps(rows).rdd.getNumPartitions() == 30

@@ -27,7 +27,8 @@ STEP_DDL = "path string, orderno bigint, shift int, step_max double, step_min do
 
 
 def batch_steps(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*STEP).agg(
+    """Step extremes of one batch; a large batch is dealt out over more tasks."""
+    return spread(rows, *ORDER).groupBy(*STEP).agg(
         F.max("pl").alias("step_max"), F.min("pl").alias("step_min"), F.min("time").alias("step_t0")
     )
 
