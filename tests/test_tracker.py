@@ -178,3 +178,14 @@ def test_bootstrap_knows_a_mean_of_zero(spark):
     bounds = ops.edge_ratio_bootstrap(log, replicates=300, level=0.999).where("shift = 1").first()
     assert bounds["edge_ratio"] is None
     assert 0 < bounds["ratio_lo"] <= bounds["ratio_hi"] < 1e6
+
+
+def test_groupings_add_up_sums_instead_of_rows(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, 0, 3.0, -1.0, 2020, 5), ("a", 2, 0, 1.0, None, 2021, 5), ("a", 3, 0, 2.0, -2.0, 2021, 6)],
+        "path string, orderno long, shift int, mfe double, mae double, entry_year int, entry_hour int")
+    ratios = ops.edge_ratio_all_from(rows)
+    plan = ratios._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Expand"):]
+    by_hour = {r["entry_hour"]: (r["mean_mfe"], r["mean_mae"], r["edge_ratio"]) for r in ratios.where("grouping = 'hour'").collect()}
+    assert by_hour == {5: (2.0, -1.0, 2.0), 6: (2.0, -2.0, 1.0)}

@@ -181,9 +181,13 @@ def excursions_with_entries(tracker: DataFrame) -> DataFrame:
 FIXED_POINT = 1_000_000
 
 
+def fixed_units(col: str) -> Column:
+    return F.round(F.col(col) * FIXED_POINT).cast("bigint")
+
+
 def fixed_mean(col: str) -> Column:
     """Mean of the non-NULL values of ``col``, summed exactly in fixed point."""
-    units = F.round(F.col(col) * FIXED_POINT).cast("bigint")
+    units = fixed_units(col)
     return F.try_divide(F.sum(units).cast("double"), F.count(units).cast("double")) / FIXED_POINT
 
 
@@ -246,12 +250,19 @@ def matrix_from(edge_long: DataFrame, sizes: DataFrame, domain: DataFrame) -> Da
 
 
 def edge_ratio_all_from(exc_entries: DataFrame) -> DataFrame:
-    """The three cohort groupings of edge ratios from excursion rows that carry entry year and hour."""
+    """The three cohort groupings of edge ratios from excursion rows that carry entry year and hour.
+
+    Excursions are summed once per entry year and hour; the groupings add up those sums,
+    which are exact, instead of going over all rows again.
+    """
     cols = ["entry_year", "entry_hour"]
-    agg = exc_entries.groupingSets(
+    sums = exc_entries.groupBy("path", "shift", *cols).agg(*[
+        total(fixed_units(name)).alias(f"{name}_{kind}") for name in ("mfe", "mae") for kind, total in (("sum", F.sum), ("n", F.count))])
+    mean = lambda name: F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_n").cast("double")) / FIXED_POINT
+    agg = sums.groupingSets(
         [["path", "shift", "entry_year", "entry_hour"], ["path", "shift", "entry_year"], ["path", "shift", "entry_hour"]],
         "path", "shift", *cols,
-    ).agg(_grouping_label(cols).alias("grouping"), *_edge_columns())
+    ).agg(_grouping_label(cols).alias("grouping"), mean("mfe").alias("mean_mfe"), mean("mae").alias("mean_mae"))
     return _with_ratio(agg).select(
         "path", "grouping", "entry_year", "entry_hour", "shift", "mean_mfe", "mean_mae", "edge_ratio"
     )
