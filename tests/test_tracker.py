@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import hand_worked_tracker
 from tradelens.operators import excursion as ops
+from tradelens.plans.tracker import analyse_entries
+from tradelens.session import ensure_checkpoint_dir, to_local_path
 
 
 def test_entries_are_utc_whatever_the_session_zone(spark):
@@ -189,3 +192,11 @@ def test_groupings_add_up_sums_instead_of_rows(spark):
     assert "Aggregate" in plan[plan.index("Expand"):]
     by_hour = {r["entry_hour"]: (r["mean_mfe"], r["mean_mae"], r["edge_ratio"]) for r in ratios.where("grouping = 'hour'").collect()}
     assert by_hour == {5: (2.0, -1.0, 2.0), 6: (2.0, -2.0, 1.0)}
+
+
+def test_entry_job_saves_no_copy_of_the_log(spark, scratch):
+    saved = lambda: [name for name in os.listdir(to_local_path(ensure_checkpoint_dir(spark))) if name.startswith("rdd-")]
+    before = saved()
+    assert analyse_entries(hand_worked_tracker(spark), scratch).count() > 0
+    assert saved() == before
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

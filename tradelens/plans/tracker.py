@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from tradelens.functions.spread import spread
 from tradelens.operators import excursion as ops
 from tradelens.operators import exits
 from tradelens.session import job_output
 from tradelens.sources import tables
-from tradelens.sources.sinks import checkpointed, write_and_read, write_table
+from tradelens.sources.sinks import write_and_read, write_table
 
 # Entry year of the cohort that ``entry_cohort`` selects by default.
 DEFAULT_COHORT_YEAR = 2021
@@ -114,20 +116,24 @@ def analyse_entries(log: DataFrame, out: str) -> DataFrame:
     Writes, partitioned by run: the long edge-ratio table, the edge-ratio
     matrices with order counts, and the profit distributions for all orders,
     per entry year and per entry hour. The log rows tagged with their entry
-    cohort are checkpointed once (one shuffle by order), and every output is
-    derived from that copy. Returns the edge ratios. A rerun replaces only the runs it reads.
+    cohort are kept twice while the job runs: by order for the excursions, and by
+    run and shift for the three distributions, which then need no shuffle of their
+    own. Returns the edge ratios. A rerun replaces only the runs it reads.
     """
-    rows = checkpointed(ops.rows_with_entries(log))
+    rows = ops.rows_with_entries(log).persist(StorageLevel.MEMORY_AND_DISK)
     exc = ops.excursions_from_rows(rows)
     edge_long = write_and_read(ops.edge_ratio_all_from(exc), f"{out}/edge_ratio", partition_by=["path"])
     entries = rows.select(*ops.ORDER_KEYS, "entry_year", "entry_hour").dropDuplicates(ops.ORDER_KEYS)
     domain = rows.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
     matrix = ops.matrix_from(edge_long, ops.cohort_sizes(entries), domain)
     write_table(matrix, f"{out}/edge_ratio_matrix", partition_by=["path"])
-    write_table(ops.distribution(rows, ["path", "shift"]), f"{out}/move_stats_all", partition_by=["path"])
-    write_table(ops.distribution(rows, ["path", "entry_year", "shift"]), f"{out}/move_stats_by_year", partition_by=["path"])
-    write_table(ops.distribution(rows, ["path", "entry_hour", "shift"]), f"{out}/move_stats_by_hour", partition_by=["path"])
-    return edge_long.join(rows.select("path").distinct(), "path", "left_semi")
+    moves = spread(rows.select("path", "shift", "entry_year", "entry_hour", "pl"), "path", "shift").persist(StorageLevel.MEMORY_AND_DISK)
+    write_table(ops.distribution(moves, ["path", "shift"]), f"{out}/move_stats_all", partition_by=["path"])
+    rows.unpersist()
+    write_table(ops.distribution(moves, ["path", "entry_year", "shift"]), f"{out}/move_stats_by_year", partition_by=["path"])
+    write_table(ops.distribution(moves, ["path", "entry_hour", "shift"]), f"{out}/move_stats_by_hour", partition_by=["path"])
+    moves.unpersist()
+    return edge_long.join(F.broadcast(log.select("path").distinct()), "path", "left_semi")
 
 
 def edge_ratio_peak(spark: SparkSession, root: str) -> DataFrame:
