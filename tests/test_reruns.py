@@ -52,6 +52,14 @@ def test_an_unfinished_delivery_changes_nothing(spark, scratch):
     assert sorted(map(tuple, first.read("t", rows.schema, "run_id").collect())) == [("r1", 1), ("r2", 12)]
 
 
+def test_many_small_runs_are_written_by_many_tasks(spark, scratch):
+    analyse_backtests(judge_files(files_df(spark, {A.replace("Demo", f"Demo{n}"): _backtest("utf-8", False) for n in range(12)}), "backtest"), scratch)
+    for table in ("header", "trades", "summary_year", "summary_month"):
+        tasks = {file.name.split("-")[1] for file in pathlib.Path(scratch, table).rglob("part-*.parquet")}
+        assert len(tasks) > 2
+        assert len(_runs(spark, scratch, table)) == 12
+
+
 def test_stored_reports(spark, scratch):
     docs = {A: _backtest("utf-8", False), B: b""}
     got = {row["path"]: tuple(row)[1:] for row in store_reports(files_df(spark, docs), scratch).collect()}

@@ -94,12 +94,12 @@ def analyse_backtests(reports: DataFrame, out: str) -> DataFrame:
     """
     store = RunStore(reports.sparkSession, out)
     judged = reports.where("kind = 'backtest'")
-    store.write("rejected", ops.rejected_reports(judged).withColumnRenamed("path", "run_id"), "run_id")
+    store.write("rejected", ops.rejected_reports(judged).withColumnRenamed("path", "run_id"), "run_id", small_runs=True)
     usable = judged.where("reason is null")
-    store.write("header", ops.summary_long(ops.backtest_summary(usable)).withColumnRenamed("path", "run_id"), "run_id", sort_by=["position"])
-    trades = store.write("trades", trade_ops.full_trades(ops.report_order_events(usable)), "run_id", sort_by=["order_no"])
-    store.write("summary_year", trade_ops.summarise(trades, "year"), "run_id")
-    monthly = store.write("summary_month", trade_ops.summarise(trades, "month"), "run_id")
+    store.write("header", ops.summary_long(ops.backtest_summary(usable)).withColumnRenamed("path", "run_id"), "run_id", sort_by=["position"], small_runs=True)
+    trades = store.write("trades", trade_ops.full_trades(ops.report_order_events(usable)), "run_id", sort_by=["order_no"], small_runs=True)
+    store.write("summary_year", trade_ops.summarise(trades, "year"), "run_id", small_runs=True)
+    monthly = store.write("summary_month", trade_ops.summarise(trades, "month"), "run_id", small_runs=True)
     store.commit(judged.select("path"))
     return monthly
 

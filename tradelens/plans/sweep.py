@@ -130,7 +130,7 @@ def _write_sweeps(store: RunStore, passes: DataFrame, rejected: DataFrame, repor
     def with_sweep(rows: DataFrame) -> DataFrame:
         return rows.withColumn("sweep", F.concat_ws("-", *ops.SWEEP_KEYS))
 
-    store.write("rejected", with_sweep(ops.with_sweep_keys(rejected.withColumnRenamed("path", "report_path"))), "sweep")
+    store.write("rejected", with_sweep(ops.with_sweep_keys(rejected.withColumnRenamed("path", "report_path"))), "sweep", small_runs=True)
     sweep = checkpointed(ops.sweep_passes(passes, swept))
     store.write("pass_detail", with_sweep(ops.pass_detail_from(sweep, specs)), "sweep")
     summary = store.write("param_summary", with_sweep(ops.param_summary(sweep)), "sweep", sort_by=["idx"])
@@ -157,7 +157,7 @@ def analyse_sweeps(reports: DataFrame, param_files: DataFrame, specs: DataFrame,
     store = RunStore(spark, out)
     judged = reports.where("kind = 'optimization'")
     header = ops.with_sweep_keys(report_ops.optimization_header(judged).withColumnsRenamed({"path": "report_path", "symbol": "header_symbol"}))
-    store.write("header", header.withColumn("sweep", F.concat_ws("-", *ops.SWEEP_KEYS)), "sweep")
+    store.write("header", header.withColumn("sweep", F.concat_ws("-", *ops.SWEEP_KEYS)), "sweep", small_runs=True)
     no_passes = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in tables.TABLE_COLUMNS["opt_passes"]))
     passes = ops.union_passes(no_passes, report_ops.optimization_passes(judged.where("reason is null")))
     return _write_sweeps(store, passes, report_ops.rejected_reports(judged), judged.select("path"), ops.swept_params(param_files), specs)

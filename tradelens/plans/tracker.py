@@ -122,16 +122,16 @@ def analyse_entries(log: DataFrame, out: str) -> DataFrame:
     """
     rows = ops.rows_with_entries(log).persist(StorageLevel.MEMORY_AND_DISK)
     exc = ops.excursions_from_rows(rows)
-    edge_long = write_and_read(ops.edge_ratio_all_from(exc), f"{out}/edge_ratio", partition_by=["path"])
+    edge_long = write_and_read(ops.edge_ratio_all_from(exc), f"{out}/edge_ratio", partition_by=["path"], small_runs=True)
     entries = rows.select(*ops.ORDER_KEYS, "entry_year", "entry_hour").dropDuplicates(ops.ORDER_KEYS)
     domain = rows.groupBy("path").agg(F.min("shift").alias("min_shift"), F.max("shift").alias("max_shift"))
     matrix = ops.matrix_from(edge_long, ops.cohort_sizes(entries), domain)
-    write_table(matrix, f"{out}/edge_ratio_matrix", partition_by=["path"])
+    write_table(matrix, f"{out}/edge_ratio_matrix", partition_by=["path"], small_runs=True)
     moves = spread(rows.select("path", "shift", "entry_year", "entry_hour", "pl"), "path", "shift").persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(ops.distribution(moves, ["path", "shift"]), f"{out}/move_stats_all", partition_by=["path"])
+    write_table(ops.distribution(moves, ["path", "shift"]), f"{out}/move_stats_all", partition_by=["path"], small_runs=True)
     rows.unpersist()
-    write_table(ops.distribution(moves, ["path", "entry_year", "shift"]), f"{out}/move_stats_by_year", partition_by=["path"])
-    write_table(ops.distribution(moves, ["path", "entry_hour", "shift"]), f"{out}/move_stats_by_hour", partition_by=["path"])
+    write_table(ops.distribution(moves, ["path", "entry_year", "shift"]), f"{out}/move_stats_by_year", partition_by=["path"], small_runs=True)
+    write_table(ops.distribution(moves, ["path", "entry_hour", "shift"]), f"{out}/move_stats_by_hour", partition_by=["path"], small_runs=True)
     moves.unpersist()
     return edge_long.join(F.broadcast(log.select("path").distinct()), "path", "left_semi")
 

@@ -23,9 +23,14 @@ SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def path_below(path: F.Column, folder: str) -> F.Column:
-    """What follows ``folder`` in a file's path, from the slash on; scheme and host don't matter."""
+    """What follows ``folder`` in a file's path, from the slash on; scheme and host don't matter.
+
+    Paths that begin as the folder is written are only cut, since a log repeats its path in every row.
+    """
+    written = re.sub("^file:(//)?", "", folder).rstrip("/")
     top = re.sub(SCHEME, "", folder).rstrip("/")
-    return F.substring(F.regexp_replace(path, SCHEME, ""), len(top) + 1, 1 << 30)
+    below = F.substring(F.regexp_replace(path, SCHEME, ""), len(top) + 1, 1 << 30)
+    return F.when(path.startswith(f"{written}/"), F.substring(path, len(written) + 1, 1 << 30)).otherwise(below)
 
 
 def list_files(spark: SparkSession, folder: str, name: str = "*") -> DataFrame:
@@ -35,7 +40,9 @@ def list_files(spark: SparkSession, folder: str, name: str = "*") -> DataFrame:
 
 
 def _local_path(col: str) -> F.Column:
-    return F.regexp_replace(F.col(col), r"^file:(//)?", "")
+    path = F.col(col)
+    return F.when(path.startswith("file:///"), F.substring(path, len("file:///"), 1 << 30)).otherwise(
+        F.regexp_replace(path, r"^file:(//)?", ""))
 
 
 def read_tracker_csv(spark: SparkSession, path_glob: str) -> DataFrame:

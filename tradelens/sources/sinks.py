@@ -6,6 +6,8 @@ replaces exactly the partitions it produces and leaves other runs alone.
 The rows are rebalanced on the partition columns first: Adaptive Query
 Execution then splits a very large run over several tasks and merges small
 ones, so neither a hot run nor many small runs produce a bad file layout.
+Tables with few rows per run, such as summaries, are dealt out by run instead:
+their time goes into making a file per run, which one task would do in turn.
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ def write_table(
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
     replace_all: bool = False,
+    small_runs: bool = False,
 ) -> None:
     """Write ``df`` to ``path``, replacing only the partitions present in ``df``, or all with ``replace_all``.
 
+    With ``small_runs``, for tables with few rows per partition, all tasks share in writing the partitions.
+
     ``fmt`` is ``parquet`` (default) or ``csv``; CSV has no nested types, so
     array, map and struct columns are written as JSON text there.
     """
@@ -40,7 +45,9 @@ def write_table(
             F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
             for f in out.schema.fields
         ])
-    if partition_by:
+    if partition_by and small_runs:
+        out = out.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    elif partition_by:
         out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
@@ -71,9 +78,10 @@ def write_and_read(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     replace_all: bool = False,
+    small_runs: bool = False,
 ) -> DataFrame:
     """Write ``df`` as a partitioned Parquet table and return the written table, read back."""
-    write_table(df, path, partition_by=partition_by, sort_by=sort_by, replace_all=replace_all)
+    write_table(df, path, partition_by=partition_by, sort_by=sort_by, replace_all=replace_all, small_runs=small_runs)
     return read_written(df.sparkSession, path, df.columns, schema=df.schema)
 
 

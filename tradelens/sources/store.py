@@ -37,10 +37,10 @@ class RunStore:
     def _ledger(self) -> DataFrame:
         return self.spark.read.schema(LEDGER).parquet(f"{self.root}/ledger")
 
-    def write(self, name: str, rows: DataFrame, run: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, run: str, sort_by: Sequence[str] = (), small_runs: bool = False) -> DataFrame:
         """Write the rows of this delivery, a folder for each value of the column ``run``, and return them."""
         path = f"{self.root}/{name}/version={self.version}"
-        write_table(rows, path, partition_by=[run], sort_by=sort_by)
+        write_table(rows, path, partition_by=[run], sort_by=sort_by, small_runs=small_runs)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def commit(self, runs: DataFrame) -> None:
