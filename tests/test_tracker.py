@@ -35,6 +35,11 @@ def test_excursions_and_grid(spark):
     assert grid[(4, 1)] == (None, None) and grid[(4, 2)] == (5, 5)
 
 
+def test_excursions_sort_the_log_once_and_hold_no_steps(spark):
+    plan = ops.excursions_with_entries(hand_worked_tracker(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
 def test_edge_ratios_by_year(spark):
     got = {(r["entry_year"], r["shift"]): r["edge_ratio"] for r in ops.edge_ratio(hand_worked_tracker(spark), "year").collect()}
     assert got[(2020, 1)] is None

@@ -25,6 +25,8 @@ from tradelens.functions.calendar import epoch_to_utc
 from tradelens.functions.spread import spread
 
 ORDER_KEYS = ["path", "orderno"]
+# Windows sort by order number first: the names of runs begin alike, so comparing them takes far longer.
+SORTED_KEYS = ["orderno", "path"]
 
 # Cohort groupings of entries: name -> cohort columns.
 GROUPINGS: dict[str, list[str]] = {
@@ -82,19 +84,19 @@ def tracker_domain(tracker: DataFrame, entries: DataFrame | None = None) -> Data
     )
 
 
-def step_extremes(tracker: DataFrame) -> DataFrame:
-    """Largest and smallest non-NULL pl per logged step ``(path, orderno, shift)``."""
-    return tracker.groupBy(*ORDER_KEYS, "shift").agg(F.max("pl").alias("step_max"), F.min("pl").alias("step_min"))
+def excursions_by_step(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per logged step: MFE and MAE of its order so far, and the ``kept`` columns, equal in all rows of an order.
 
-
-def running_excursions(steps: DataFrame) -> DataFrame:
-    """MFE and MAE up to and including each step, from per-step extremes (one order per window)."""
-    upto = Window.partitionBy(*ORDER_KEYS).orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.select(
-        *ORDER_KEYS, "shift",
-        F.max("step_max").over(upto).alias("mfe"),
-        F.min("step_min").over(upto).alias("mae"),
-    )
+    All rows of a step take part. The rows are only sorted, which spills to disk, so a task
+    does not hold its steps in memory.
+    """
+    steps = Window.partitionBy(*SORTED_KEYS).orderBy("shift")
+    so_far = steps.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        *ORDER_KEYS, *kept, "shift",
+        F.max("pl").over(so_far).alias("mfe"), F.min("pl").over(so_far).alias("mae"),
+        F.lead(F.struct("shift")).over(steps).alias("_next"),
+    ).where(F.col("_next").isNull() | ~F.col("_next.shift").eqNullSafe(F.col("shift"))).drop("_next")
 
 
 def excursions(tracker: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def excursions(tracker: DataFrame) -> DataFrame:
 
     Duplicate rows and steps logged twice all take part; values are not clamped at 0.
     """
-    return running_excursions(step_extremes(clustered(tracker)))
+    return excursions_by_step(clustered(tracker))
 
 
 def excursion_grid(tracker: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def excursion_grid(tracker: DataFrame) -> DataFrame:
     first step also those before it, so the work is in proportion to the grid. Only the
     per-run shift range is joined in.
     """
-    steps = Window.partitionBy(*ORDER_KEYS).orderBy("shift")
+    steps = Window.partitionBy(*SORTED_KEYS).orderBy("shift")
     logged = excursions_with_entries(tracker).withColumns({
         "_before": F.lag("shift").over(steps), "_next": F.lead("shift").over(steps)})
     domain = tracker.groupBy("path").agg(F.min("shift").alias("lo"), F.max("shift").alias("hi"))
@@ -154,26 +156,10 @@ def entry_cohort(tracker: DataFrame, entries: DataFrame, year: int) -> DataFrame
 def excursions_with_entries(tracker: DataFrame) -> DataFrame:
     """Excursion rows carrying their order's entry year and hour.
 
-    One shuffle of the log by order: per-step extremes and earliest times are
-    aggregated in place, and one window per order yields both the running
-    excursions and the order's entry time, so no join with a separate entry
-    table (and no second shuffle of the log) is needed.
+    One shuffle and one sort of the log by order and shift yield both the entry
+    time and the running excursions, so no join with a separate entry table is needed.
     """
-    steps = clustered(tracker).groupBy(*ORDER_KEYS, "shift").agg(
-        F.max("pl").alias("step_max"), F.min("pl").alias("step_min"), F.min("time").alias("step_t0")
-    )
-    upto = Window.partitionBy(*ORDER_KEYS).orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*ORDER_KEYS)
-    exc = steps.select(
-        *ORDER_KEYS, "shift",
-        F.max("step_max").over(upto).alias("mfe"),
-        F.min("step_min").over(upto).alias("mae"),
-        epoch_to_utc(F.min("step_t0").over(whole)).alias("entry_ts"),
-    )
-    return exc.select(
-        *ORDER_KEYS, "shift", "mfe", "mae",
-        F.year("entry_ts").alias("entry_year"), F.hour("entry_ts").alias("entry_hour"),
-    )
+    return excursions_from_rows(rows_with_entries(tracker))
 
 
 # Excursions are summed in fixed point (units of 1e-6 pip, as longs) so that
@@ -269,25 +255,17 @@ def edge_ratio_all_from(exc_entries: DataFrame) -> DataFrame:
 
 
 def rows_with_entries(tracker: DataFrame) -> DataFrame:
-    """Log rows carrying their order's entry year and hour, from one shuffle by order and a window."""
-    whole = Window.partitionBy(*ORDER_KEYS)
+    """Log rows carrying their order's entry year and hour, sorted by order and shift in every task."""
+    whole = Window.partitionBy(*SORTED_KEYS)
     entry_ts = epoch_to_utc(F.min("time").over(whole))
-    return clustered(tracker).select(
+    return clustered(tracker).sortWithinPartitions(*SORTED_KEYS, "shift").select(
         *tracker.columns, F.year(entry_ts).alias("entry_year"), F.hour(entry_ts).alias("entry_hour")
     )
 
 
 def excursions_from_rows(rows: DataFrame) -> DataFrame:
     """Excursion rows with entry year and hour, from log rows that already carry them."""
-    steps = rows.groupBy(*ORDER_KEYS, "entry_year", "entry_hour", "shift").agg(
-        F.max("pl").alias("step_max"), F.min("pl").alias("step_min")
-    )
-    upto = Window.partitionBy(*ORDER_KEYS).orderBy("shift").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.select(
-        *ORDER_KEYS, "entry_year", "entry_hour", "shift",
-        F.max("step_max").over(upto).alias("mfe"),
-        F.min("step_min").over(upto).alias("mae"),
-    )
+    return excursions_by_step(rows, "entry_year", "entry_hour")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -317,8 +295,9 @@ def distribution(tracker: DataFrame, keys: Sequence[str]) -> DataFrame:
     vc = _values_with_counts(tracker, keys)
     v = F.col("pl")
     c = F.when(v.isNotNull(), F.col("c")).otherwise(F.lit(0))
-    whole = Window.partitionBy(*keys)
-    upto = Window.partitionBy(*keys).orderBy(F.col("pl").asc_nulls_first()).rowsBetween(
+    numbers_first = sorted(keys, key=["shift", "entry_hour", "entry_year", "path"].index)
+    whole = Window.partitionBy(*numbers_first)
+    upto = Window.partitionBy(*numbers_first).orderBy(F.col("pl").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     scanned = vc.select(
